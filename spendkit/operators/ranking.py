@@ -44,9 +44,11 @@ def dense_rank_desc_nulls_first(
     cuts = sorted(set(numeric.approxQuantile("v", probs, 1.0 / (4 * n_buckets)))) if probs else []
 
     splits = [float("-inf")] + [c for c in cuts if c not in (float("-inf"), float("inf"))] + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="b", handleInvalid="keep").transform(
-        values.where(F.col(_VALUE).isNotNull()).withColumn("v", F.col(_VALUE).cast("double"))
-    )
+    present = values.where(F.col(_VALUE).isNotNull()).withColumn("v", F.col(_VALUE).cast("double"))
+    if len(splits) > 2:
+        bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="b", handleInvalid="keep").transform(present)
+    else:
+        bucketed = present.withColumn("b", F.lit(0.0))
     top = len(splits) - 2
     # Highest values first: bucket 0 holds the largest range; NULL sits in bucket -1.
     numbered = bucketed.select(_VALUE, (F.lit(top) - F.col("b")).cast("int").alias(_BUCKET)).unionByName(

@@ -19,7 +19,6 @@ from spendkit.operators.aggregates import exact_mean
 AMT = "transaction_amount"
 # Block sizes 2^0 .. 2^24 days cover any range of calendar dates.
 TOP_LEVEL = 24
-_EPOCH = F.lit("1970-01-01").cast("date")
 
 
 def distinct_requests(requests: DataFrame, routes: list[str]) -> DataFrame:
@@ -28,7 +27,7 @@ def distinct_requests(requests: DataFrame, routes: list[str]) -> DataFrame:
 
 
 def _day_number(d: Column) -> Column:
-    return F.datediff(d, _EPOCH)
+    return F.datediff(d, F.lit("1970-01-01").cast("date"))
 
 
 def _floor_div_pow2(x: Column, k: Column) -> Column:

@@ -1,0 +1,29 @@
+-- The risk profile with its metrics nested in one struct beside the fixed analysis note.
+WITH agg AS (
+  SELECT user_id,
+         SUM(transaction_amount) AS total,
+         COUNT(transaction_amount) AS n,
+         COALESCE(STDDEV_POP(transaction_amount), 0) AS sd,
+         MAX(transaction_amount) AS mx
+  FROM payments GROUP BY user_id
+),
+ranked AS (SELECT *, DENSE_RANK() OVER (ORDER BY total DESC NULLS FIRST) AS rk FROM agg),
+g AS (
+  SELECT user_id,
+         date_diff('microsecond', LAG(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp), timestamp) AS gap_us
+  FROM payments WHERE user_id IS NOT NULL AND timestamp IS NOT NULL
+),
+m AS (SELECT user_id, MIN(gap_us) AS gap_us FROM g GROUP BY user_id)
+SELECT r.user_id,
+       struct_pack(
+         global_whale_rank := CAST(r.rk AS BIGINT),
+         spending_volatility_index := CAST(ROUND(CAST(CASE WHEN CAST(r.total AS DOUBLE) / NULLIF(r.n, 0) = 0 THEN 0
+                              ELSE r.sd / (CAST(r.total AS DOUBLE) / NULLIF(r.n, 0)) END AS DECIMAL(28,10)), 2) AS DOUBLE),
+         total_lifetime_spend := CAST(r.total AS DOUBLE),
+         max_single_transaction_spike := CAST(r.mx AS DOUBLE),
+         shortest_time_between_transactions_mins := CASE WHEN (m.gap_us + 300000) // 600000 = 0 THEN NULL
+              ELSE ((m.gap_us + 300000) // 600000) / 100.0 END
+       ) AS risk_metrics,
+       'High volatility implies erratic spending. Short transaction gaps may indicate automated or fraudulent activity.' AS analysis
+FROM ranked r LEFT JOIN m USING (user_id)
+WHERE r.user_id IS NOT NULL

@@ -42,11 +42,14 @@ from spendkit.schema import (
     STATUS_RAGGED,
 )
 
-_REQUIRED = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
 _ORDER = ["modified_at", "file_path", "line_no"]
 _PAYLOAD = ["user_id", "product_id", "timestamp", "transaction_amount"]
 
 
+def _required() -> Column:
+    return F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
+
+
 def upload_acceptance(files: DataFrame) -> DataFrame:
     """Whether each landed file counts as a CSV upload: its name ends in ``.csv``, case and spaces kept."""
     return files.select("file_path", F.col("original_name").endswith(".csv").alias("accepted"))
@@ -64,8 +67,8 @@ def _headers(files: DataFrame, lines: DataFrame) -> DataFrame:
         "modified_at",
         "_hdr",
         F.size("_hdr").alias("_width"),
-        F.sort_array(F.array_except(_REQUIRED, F.col("_hdr"))).alias("missing"),
-        F.sort_array(F.array_except(F.col("_hdr"), _REQUIRED)).alias("extra"),
+        F.sort_array(F.array_except(_required(), F.col("_hdr"))).alias("missing"),
+        F.sort_array(F.array_except(F.col("_hdr"), _required())).alias("extra"),
     )
 
 
