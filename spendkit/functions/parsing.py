@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from spendkit.schema import AMOUNT_TYPE, NA_TOKENS
 
-# One CSV field: a double-quoted field (doubled quotes inside) ending at a comma or
-# the end of the line, or else any run of characters up to the next comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One CSV field and the comma after it (a comma is appended to the line, so every
+# field has one): a double-quoted field with doubled quotes inside, or else any
+# run of characters up to the next comma.  Each match consumes its comma, so an
+# empty field never produces a zero-length match.
+_CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
 
 # English month abbreviations, January to December.
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -39,7 +41,7 @@ def csv_fields(line: Column) -> Column:
     A quoted field may hold commas; a doubled quote inside it is one quote.
     An empty line has one empty field.
     """
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
