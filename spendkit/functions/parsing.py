@@ -25,14 +25,14 @@ _MON = "(" + "|".join(MONTH_ABBREVIATIONS) + ")"
 # Accepted timestamp spellings.
 _TS_ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?$"
 _TS_SLASH_DMY = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
-_TS_SLASH_AMPM = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))? (AM|PM)$"
+_TS_SLASH_AMPM = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:\d{2})? (AM|PM)$"
 _TS_YMD_SLASH = r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
 _TS_COMPACT = r"^(\d{4})(\d{2})(\d{2})$"
 _TS_MON_D_Y = r"^" + _MON + r" (\d{1,2}), (\d{4})$"
 _TS_D_MON_Y = r"^(\d{1,2}) " + _MON + r" (\d{4})$"
 
-_UUID_PLAIN = r"^[0-9a-fA-F]{32}$"
-_UUID_HYPHENATED = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+# 32 hex digits, plain or hyphenated 8-4-4-4-12.
+_UUID_ANY = r"^([0-9a-fA-F]{32}|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})$"
 
 
 def csv_fields(line: Column) -> Column:
@@ -73,21 +73,10 @@ def parse_uuid(text: Column) -> Column:
     One pair of enclosing braces is removed; 32 hex digits, plain or in the
     8-4-4-4-12 form and in any case, are accepted.
     """
-    t = F.trim(text)
-    unbraced = F.when(
-        t.startswith("{") & t.endswith("}") & (F.length(t) >= 2), F.substring(t, 2, F.length(t) - 2)
-    ).otherwise(t)
-    valid = unbraced.rlike(_UUID_PLAIN) | unbraced.rlike(_UUID_HYPHENATED)
+    unbraced = F.regexp_replace(F.trim(text), r"^\{(.*)\}$", "$1")
     hexes = F.lower(F.regexp_replace(unbraced, "-", ""))
-    canonical = F.concat_ws(
-        "-",
-        F.substring(hexes, 1, 8),
-        F.substring(hexes, 9, 4),
-        F.substring(hexes, 13, 4),
-        F.substring(hexes, 17, 4),
-        F.substring(hexes, 21, 12),
-    )
-    return F.when(valid, canonical)
+    canonical = F.regexp_replace(hexes, r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
+    return F.when(unbraced.rlike(_UUID_ANY), canonical)
 
 
 def parse_int(text: Column) -> Column:
@@ -104,27 +93,12 @@ def parse_amount(text: Column) -> Column:
     return F.trim(text).try_cast(AMOUNT_TYPE)
 
 
-def _g(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
-
-
-def _num(s: Column) -> Column:
-    return F.when(s != "", s.cast("int"))
+def _ts(text: Column) -> Column:
+    return text.try_cast("timestamp_ntz")
 
 
-def _make_ts(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column, micros: Column | None = None):
-    """Wall-clock timestamp from parts; NULL for impossible dates or times."""
-    h, mi, s, us = (F.lit(0) if c is None else F.coalesce(c, F.lit(0)) for c in (h, mi, s, micros))
-    secs = ((s.cast("decimal(20,0)") * 1_000_000 + us) / 1_000_000).cast("decimal(16,6)")
-    ok = (h <= 23) & (mi <= 59) & (s <= 59)
-    return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, secs))
-
-
-def _month_number(abbrev: Column) -> Column:
-    expr = None
-    for i, name in enumerate(MONTH_ABBREVIATIONS, start=1):
-        expr = (F.when(abbrev == name, F.lit(i)) if expr is None else expr.when(abbrev == name, F.lit(i)))
-    return expr
+def _date_ts(text: Column, fmt: str) -> Column:
+    return F.try_to_date(text, fmt).cast("timestamp_ntz")
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -136,80 +110,43 @@ def parse_timestamp(text: Column) -> Column:
     when the first number exceeds 12; ``yyyy/M/d H:mm[:ss]``; ``yyyyMMdd``;
     ``MMM d, yyyy``; ``d MMM yyyy``.  Fractions keep six digits.  Anything else,
     impossible dates and time-only text give NULL.  Input is expected trimmed.
+
+    A strict pattern picks the spelling; the text is then rewritten to ISO
+    order with one replacement and parsed by Spark's own calendar-checking
+    cast, so each value costs a few regular-expression matches at most.
     """
     t = text
 
-    # ISO family.
-    frac = _g(t, _TS_ISO, 7)
-    micros = F.when(frac != "", F.substring(F.rpad(frac, 6, "0"), 1, 6).cast("int"))
-    iso_local = _make_ts(
-        _num(_g(t, _TS_ISO, 1)),
-        _num(_g(t, _TS_ISO, 2)),
-        _num(_g(t, _TS_ISO, 3)),
-        _num(_g(t, _TS_ISO, 4)),
-        _num(_g(t, _TS_ISO, 5)),
-        _num(_g(t, _TS_ISO, 6)),
-        micros,
+    # ISO family: the cast reads the local time; an offset is then subtracted.
+    local = _ts(F.regexp_replace(t, r"(Z|[+-]\d{2}:\d{2})$", ""))
+    has_offset = t.rlike(r"[+-]\d{2}:\d{2}$")
+    sign = F.when(F.substring(t, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    off_h, off_m = F.substring(t, -5, 2).cast("int"), F.substring(t, -2, 2).cast("int")
+    iso = F.when(~has_offset, local).when(
+        off_m <= 59, F.timestamp_add("MINUTE", -sign * (off_h * 60 + off_m), local)
     )
-    offset = _g(t, _TS_ISO, 8)
-    offset_minutes = F.when(offset.isin("", "Z"), F.lit(0)).otherwise(
-        F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, 5, 2).cast("int"))
-    )
-    offset_ok = offset.isin("", "Z") | (F.substring(offset, 5, 2).cast("int") <= 59)
-    iso = F.when(offset_ok, F.timestamp_add("MINUTE", -offset_minutes, iso_local))
 
     # a/b/yyyy H:mm[:ss]: month first unless the first number exceeds 12.
-    first = _num(_g(t, _TS_SLASH_DMY, 1))
-    second = _num(_g(t, _TS_SLASH_DMY, 2))
-    slash = _make_ts(
-        _num(_g(t, _TS_SLASH_DMY, 3)),
-        F.when(first > 12, second).otherwise(first),
-        F.when(first > 12, first).otherwise(second),
-        _num(_g(t, _TS_SLASH_DMY, 4)),
-        _num(_g(t, _TS_SLASH_DMY, 5)),
-        _num(_g(t, _TS_SLASH_DMY, 6)),
-    )
-
-    # M/d/yyyy h:mm[:ss] AM|PM.
-    h12 = _num(_g(t, _TS_SLASH_AMPM, 4))
-    pm = _g(t, _TS_SLASH_AMPM, 7) == "PM"
-    ampm = F.when(
-        (h12 >= 1) & (h12 <= 12),
-        _make_ts(
-            _num(_g(t, _TS_SLASH_AMPM, 3)),
-            _num(_g(t, _TS_SLASH_AMPM, 1)),
-            _num(_g(t, _TS_SLASH_AMPM, 2)),
-            F.pmod(h12, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0)),
-            _num(_g(t, _TS_SLASH_AMPM, 5)),
-            _num(_g(t, _TS_SLASH_AMPM, 6)),
-        ),
+    first_num = F.substring_index(t, "/", 1).cast("int")
+    slash = _ts(
+        F.when(first_num > 12, F.regexp_replace(t, r"^(\d{1,2})/(\d{1,2})/(\d{4}) ", "$3-$2-$1 ")).otherwise(
+            F.regexp_replace(t, r"^(\d{1,2})/(\d{1,2})/(\d{4}) ", "$3-$1-$2 ")
+        )
     )
 
-    ymd_slash = _make_ts(
-        _num(_g(t, _TS_YMD_SLASH, 1)),
-        _num(_g(t, _TS_YMD_SLASH, 2)),
-        _num(_g(t, _TS_YMD_SLASH, 3)),
-        _num(_g(t, _TS_YMD_SLASH, 4)),
-        _num(_g(t, _TS_YMD_SLASH, 5)),
-        _num(_g(t, _TS_YMD_SLASH, 6)),
-    )
-    compact = _make_ts(
-        _num(_g(t, _TS_COMPACT, 1)), _num(_g(t, _TS_COMPACT, 2)), _num(_g(t, _TS_COMPACT, 3)), None, None, None
-    )
-    mon_d_y = _make_ts(
-        _num(_g(t, _TS_MON_D_Y, 3)), _month_number(_g(t, _TS_MON_D_Y, 1)), _num(_g(t, _TS_MON_D_Y, 2)), None, None, None
-    )
-    d_mon_y = _make_ts(
-        _num(_g(t, _TS_D_MON_Y, 3)), _month_number(_g(t, _TS_D_MON_Y, 2)), _num(_g(t, _TS_D_MON_Y, 1)), None, None, None
-    )
+    # M/d/yyyy h:mm[:ss] AM|PM: read the clock hour as given, then move it to 24 hours.
+    clock = _ts(F.regexp_replace(t, _TS_SLASH_AMPM, "$3-$1-$2 $4:$5$6"))
+    pm = t.endswith("PM")
+    h = F.hour(clock)
+    shift = F.when(pm & (h < 12), F.lit(12)).when(~pm & (h == 12), F.lit(-12)).otherwise(F.lit(0))
+    ampm = F.when((h >= 1) & (h <= 12), F.timestamp_add("HOUR", shift, clock))
 
     return (
         F.when(t.rlike(_TS_ISO), iso)
         .when(t.rlike(_TS_SLASH_DMY), slash)
         .when(t.rlike(_TS_SLASH_AMPM), ampm)
-        .when(t.rlike(_TS_YMD_SLASH), ymd_slash)
-        .when(t.rlike(_TS_COMPACT), compact)
-        .when(t.rlike(_TS_MON_D_Y), mon_d_y)
-        .when(t.rlike(_TS_D_MON_Y), d_mon_y)
+        .when(t.rlike(_TS_YMD_SLASH), _ts(F.regexp_replace(t, "/", "-")))
+        .when(t.rlike(_TS_COMPACT), _date_ts(t, "yyyyMMdd"))
+        .when(t.rlike(_TS_MON_D_Y), _date_ts(t, "MMM d, yyyy"))
+        .when(t.rlike(_TS_D_MON_Y), _date_ts(t, "d MMM yyyy"))
     )
