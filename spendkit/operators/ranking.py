@@ -1,74 +1,72 @@
 """Global dense ranking without a single-partition window.
 
 ``dense_rank().over(Window.orderBy(...))`` moves every row to one task.  Here
-the distinct values are cut into value ranges at approximate quantiles, each
-range is numbered in parallel, and a per-range offset (one row per range, a
-proven-small table) turns local numbers into the global dense rank.  Rows are
-then matched back to their value's rank with an equi-join, which adaptive
-query execution can split when one value is shared by very many rows.
+the distinct values are cut into value ranges on a fixed logarithmic scale
+(each range about 0.1% wide), each range is numbered in parallel, and a
+per-range offset turns local numbers into the global dense rank.  The scale
+is fixed, so the number of ranges is bounded whatever the data (about 95,000
+for any ``decimal(20,2)`` value), which makes the offsets table safe to
+broadcast; and the number of distinct values inside one range is bounded by
+its width in cents.  Rows are then matched back to their value's rank with
+an equi-join, which adaptive query execution can split when one value is
+shared by very many rows.  No data statistics are collected first; the
+input (one row per user) is checkpointed once because the plan reads it
+twice.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendkit.workspace import materialize
+
 _VALUE = "__rank_value"
-_BUCKET = "__rank_bucket"
+_RANGE = "__rank_range"
+
+# Ranges per factor e of value: each range spans a factor of about 1.001.
+RANGES_PER_E = 1024
+# Shift that keeps the range number of every positive cent amount above zero.
+_SHIFT = 1 + int(-math.log(0.01) * RANGES_PER_E) + 1
 
 
-def _bucket_count(df: DataFrame) -> int:
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    return max(4, min(4096, 4 * parallelism))
+def value_range(v: Column) -> Column:
+    """Monotone non-decreasing range number of a value: 0 for zero, signed by the value's sign."""
+    x = v.cast("double")
+    mag = F.floor(F.log(F.abs(x)) * F.lit(float(RANGES_PER_E))).cast("long") + F.lit(_SHIFT)
+    return F.when(x > 0, mag).when(x < 0, -mag).otherwise(F.lit(0).cast("long"))
 
 
-def dense_rank_desc_nulls_first(
-    df: DataFrame, value_col: str, rank_col: str, buckets: int | None = None
-) -> DataFrame:
+def dense_rank_desc_nulls_first(df: DataFrame, value_col: str, rank_col: str) -> DataFrame:
     """Add ``rank_col``: dense rank of ``value_col``, highest first, NULL before all numbers.
 
     All NULL values share rank 1; a number gets 1 + the count of distinct
     higher numbers, + 1 when any NULL exists.  The result does not depend on
     row order or partitioning.
     """
-    n_buckets = buckets or _bucket_count(df)
-    base = df.persist(StorageLevel.MEMORY_AND_DISK)
-
-    values = base.select(F.col(value_col).alias(_VALUE)).distinct()
-    numeric = values.where(F.col(_VALUE).isNotNull()).select(F.col(_VALUE).cast("double").alias("v"))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    # At most n_buckets - 1 numbers reach the driver, whatever the data size.
-    cuts = sorted(set(numeric.approxQuantile("v", probs, 1.0 / (4 * n_buckets)))) if probs else []
-
-    splits = [float("-inf")] + [c for c in cuts if c not in (float("-inf"), float("inf"))] + [float("inf")]
-    present = values.where(F.col(_VALUE).isNotNull()).withColumn("v", F.col(_VALUE).cast("double"))
-    if len(splits) > 2:
-        bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="b", handleInvalid="keep").transform(present)
-    else:
-        bucketed = present.withColumn("b", F.lit(0.0))
-    top = len(splits) - 2
-    # Highest values first: bucket 0 holds the largest range; NULL sits in bucket -1.
-    numbered = bucketed.select(_VALUE, (F.lit(top) - F.col("b")).cast("int").alias(_BUCKET)).unionByName(
-        values.where(F.col(_VALUE).isNull()).select(_VALUE, F.lit(-1).alias(_BUCKET))
+    # The input is read twice (distinct values, then the join back): write it once.
+    df = materialize(df)
+    values = df.select(F.col(value_col).alias(_VALUE)).distinct()
+    # NULL sorts first: give it a range above every number.
+    ranged = values.withColumn(
+        _RANGE, F.when(F.col(_VALUE).isNull(), F.lit(2**62)).otherwise(value_range(F.col(_VALUE)))
     )
-    local = numbered.withColumn(
+    local = ranged.withColumn(
         "__local",
-        F.row_number().over(Window.partitionBy(_BUCKET).orderBy(F.col(_VALUE).desc())),
+        F.row_number().over(Window.partitionBy(_RANGE).orderBy(F.col(_VALUE).desc_nulls_first())),
     )
-    sizes = local.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__n"))
-    # One row per bucket: small by construction, so a single ordered window is fine.
+    sizes = local.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("__n"))
+    # One row per non-empty range, bounded by the fixed scale: a single ordered window is fine.
     offsets = sizes.select(
-        _BUCKET,
-        (
-            F.sum("__n").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1))
+        _RANGE,
+        F.coalesce(
+            F.sum("__n").over(Window.orderBy(F.col(_RANGE).desc()).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
         ).alias("__offset"),
-    ).fillna(0, subset=["__offset"])
-    ranked_values = local.join(F.broadcast(offsets), _BUCKET).select(
+    )
+    ranked_values = local.join(F.broadcast(offsets), _RANGE).select(
         F.col(_VALUE), (F.col("__offset") + F.col("__local")).cast("long").alias(rank_col)
     )
-    return base.join(
-        ranked_values, base[value_col].eqNullSafe(ranked_values[_VALUE]), "inner"
-    ).drop(_VALUE)
+    return df.join(ranked_values, df[value_col].eqNullSafe(ranked_values[_VALUE]), "inner").drop(_VALUE)

@@ -25,7 +25,9 @@ def numbered_rows(runs: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
         "_chunk",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_rows") - 1) / chunk_rows).cast("long"))),
     )
-    parts = max(1, spark.sparkContext.defaultParallelism)
+    # An explicit partition count: chunk rows are tiny, and adaptive execution would
+    # otherwise merge them into one task before they expand.
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     spread = chunks.repartition(parts, "run_id", "_chunk")
     lo = F.col("_chunk") * chunk_rows
     hi = F.least(F.col("n_rows"), lo + chunk_rows) - 1
@@ -33,7 +35,7 @@ def numbered_rows(runs: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
 
 
 def _amount(key: Column, low_cents: int, high_cents: int) -> Column:
-    return (uniform_int(key, "amount", low_cents, high_cents) / 100).cast(AMOUNT_TYPE)
+    return (uniform_int(key, "amount", low_cents, high_cents).cast("decimal(12,0)") / 100).cast(AMOUNT_TYPE)
 
 
 def bulk_rows(runs: DataFrame) -> DataFrame:

@@ -172,30 +172,32 @@ def canonical_transaction_ids(files: DataFrame, lines: DataFrame) -> DataFrame:
     return raw.distinct().select("raw", parse_uuid(F.col("raw")).alias("canonical"))
 
 
-def _line_flags(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per read line: too long for its header, and failed values."""
+def parse_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every read line with its arrival order, typed values, failed-value count and too-long flag.
+
+    The load's later steps (file status, loadable rows, reports) all start
+    from this frame, so a job can compute it once and reuse it.
+    """
     typed = coerce_fields(read_csv_by_header(files, lines, keep_order=True))
     return typed.select(
-        "file_path",
-        "line_no",
-        (F.col("n_fields") > F.col("_width")).alias("_long"),
-        (F.col("bad_values") > 0).alias("_badv"),
+        *_ORDER,
+        *PAYMENTS_COLUMNS,
+        "bad_values",
+        (F.col("n_fields") > F.col("_width")).alias("too_long"),
     )
 
 
-def validate_upload_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+def validate_upload_files(files: DataFrame, lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Per landed file: status (not_csv, missing_columns, extra_columns, ragged, bad_values, ok) and bad_lines.
 
     A file's status depends only on its own name and lines.
     """
-    flags = (
-        _line_flags(files, lines)
-        .groupBy("file_path")
-        .agg(
-            F.max(F.col("_long").cast("int")).alias("_any_long"),
-            F.max(F.col("_badv").cast("int")).alias("_any_bad"),
-            F.count_if(F.col("_long") | F.col("_badv")).alias("_bad_lines"),
-        )
+    if parsed is None:
+        parsed = parse_lines(files, lines)
+    flags = parsed.groupBy("file_path").agg(
+        F.max(F.col("too_long").cast("int")).alias("_any_long"),
+        F.max((F.col("bad_values") > 0).cast("int")).alias("_any_bad"),
+        F.count_if(F.col("too_long") | (F.col("bad_values") > 0)).alias("_bad_lines"),
     )
     hdr = _headers(files, lines).select("file_path", F.size("missing").alias("_nm"), F.size("extra").alias("_ne"))
     j = files.select("file_path", "original_name").join(hdr, "file_path", "left").join(flags, "file_path", "left")
@@ -215,11 +217,16 @@ def validate_upload_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def loadable_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
+def loadable_rows(
+    files: DataFrame, lines: DataFrame, parsed: DataFrame | None = None, status: DataFrame | None = None
+) -> DataFrame:
     """Typed rows of files whose status is ok, with their arrival order columns."""
-    ok = validate_upload_files(files, lines).where(F.col("status") == STATUS_OK).select("file_path")
-    typed = coerce_fields(read_csv_by_header(files, lines, keep_order=True))
-    return typed.join(ok, "file_path", "left_semi").select(*_ORDER, *PAYMENTS_COLUMNS, "bad_values")
+    if parsed is None:
+        parsed = parse_lines(files, lines)
+    if status is None:
+        status = validate_upload_files(files, lines, parsed)
+    ok = status.where(F.col("status") == STATUS_OK).select("file_path")
+    return parsed.join(ok, "file_path", "left_semi").select(*_ORDER, *PAYMENTS_COLUMNS, "bad_values")
 
 
 def first_wins(rows: DataFrame) -> DataFrame:
@@ -254,17 +261,29 @@ def only_new(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(stored_ids_among(stored, rows), "transaction_id", "left_anti")
 
 
-def stored_rows(files: DataFrame, lines: DataFrame, stored: DataFrame) -> DataFrame:
+def stored_rows(
+    files: DataFrame, lines: DataFrame, stored: DataFrame, parsed: DataFrame | None = None, status: DataFrame | None = None
+) -> DataFrame:
     """Rows the CSV load stores: first line per id among loadable files, minus ids already stored."""
-    winners = first_wins(loadable_rows(files, lines))
+    winners = first_wins(loadable_rows(files, lines, parsed, status))
     return only_new(winners, stored).select(*PAYMENTS_COLUMNS, "file_path", "line_no")
 
 
-def ingest_file_report(files: DataFrame, lines: DataFrame, stored: DataFrame, inserted: DataFrame | None = None) -> DataFrame:
+def ingest_file_report(
+    files: DataFrame,
+    lines: DataFrame,
+    stored: DataFrame,
+    inserted: DataFrame | None = None,
+    status: DataFrame | None = None,
+) -> DataFrame:
     """Per landed file: status, non-blank data lines read, and rows the load stored from it."""
-    if inserted is None:
-        inserted = stored_rows(files, lines, stored)
-    status = validate_upload_files(files, lines)
+    if status is None:
+        parsed = parse_lines(files, lines)
+        status = validate_upload_files(files, lines, parsed)
+        if inserted is None:
+            inserted = stored_rows(files, lines, stored, parsed, status)
+    elif inserted is None:
+        inserted = stored_rows(files, lines, stored, status=status)
     read = _data_lines(lines).groupBy("file_path").agg(F.count(F.lit(1)).alias("_read"))
     ins = inserted.groupBy("file_path").agg(F.count(F.lit(1)).alias("_ins"))
     j = status.join(read, "file_path", "left").join(ins, "file_path", "left")
@@ -287,7 +306,11 @@ def duplicate_ids_across_files(files: DataFrame, lines: DataFrame, stored: DataF
     ``same_payload`` compares user, product, timestamp and amount across all
     those lines and the stored row, NULL equal to NULL.
     """
-    rows = loadable_rows(files, lines)
+    return duplicate_ids(loadable_rows(files, lines), stored)
+
+
+def duplicate_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``duplicate_ids_across_files`` from already typed rows of loadable files."""
     payload = F.struct(*_PAYLOAD)
     per_id = rows.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("lines"),

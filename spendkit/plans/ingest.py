@@ -16,7 +16,7 @@ from spendkit.operators import uploads
 from spendkit.schema import PAYMENTS_COLUMNS
 from spendkit.sources.store import append_batch, payments_with_store
 from spendkit.sources.tables import read_payments, read_table
-from spendkit.workspace import new_run_dir
+from spendkit.workspace import materialize, new_run_dir
 
 
 def _landing(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -51,23 +51,35 @@ def validate_upload_files_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return uploads.validate_upload_files(*_landing(spark, tables_dir))
 
 
+def _loadable(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of loadable files and the file statuses, from lines parsed once."""
+    files, lines = _landing(spark, tables_dir)
+    parsed = materialize(uploads.parse_lines(files, lines))
+    status = uploads.validate_upload_files(files, lines, parsed)
+    return uploads.loadable_rows(files, lines, parsed, status), status
+
+
 def first_wins_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    winners = uploads.first_wins(uploads.loadable_rows(*_landing(spark, tables_dir)))
+    winners = uploads.first_wins(_loadable(spark, tables_dir)[0])
     return winners.select(*PAYMENTS_COLUMNS, "file_path", "line_no")
 
 
 def only_new_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = uploads.loadable_rows(*_landing(spark, tables_dir))
-    fresh = uploads.only_new(rows, read_payments(spark, tables_dir))
+    fresh = uploads.only_new(_loadable(spark, tables_dir)[0], read_payments(spark, tables_dir))
     return fresh.select("file_path", "line_no", *PAYMENTS_COLUMNS)
 
 
 def duplicate_ids_across_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.duplicate_ids_across_files(*_landing(spark, tables_dir), read_payments(spark, tables_dir))
+    rows = _loadable(spark, tables_dir)[0]
+    return uploads.duplicate_ids(rows, read_payments(spark, tables_dir))
 
 
 def ingest_file_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.ingest_file_report(*_landing(spark, tables_dir), read_payments(spark, tables_dir))
+    files, lines = _landing(spark, tables_dir)
+    rows, status = _loadable(spark, tables_dir)
+    status = materialize(status)
+    inserted = uploads.only_new(uploads.first_wins(rows), read_payments(spark, tables_dir))
+    return uploads.ingest_file_report(files, lines, read_payments(spark, tables_dir), inserted=inserted, status=status)
 
 
 def ingest_files(
@@ -82,14 +94,17 @@ def ingest_files(
     """Load landed files into the payments table at ``table_path``; returns the stored rows.
 
     ``stored`` is every row already in payments (the base table and earlier
-    batches).  The stored rows and the per-file report are written under
-    ``run_dir`` before the append, so re-reading them never re-runs the
-    duplicate check against the grown table.
+    batches).  Lines are parsed once and checkpointed; file statuses, the
+    stored rows and the per-file report all reuse them.  The stored rows and
+    the report are written under ``run_dir`` before the append, so re-reading
+    them never re-runs the duplicate check against the grown table.
     """
-    rows = uploads.stored_rows(files, lines, stored)
+    parsed = materialize(uploads.parse_lines(files, lines))
+    status = materialize(uploads.validate_upload_files(files, lines, parsed))
+    rows = uploads.stored_rows(files, lines, stored, parsed, status)
     rows.write.mode("error").parquet(f"{run_dir}/stored_rows")
     batch = spark.read.parquet(f"{run_dir}/stored_rows")
-    report = uploads.ingest_file_report(files, lines, stored, inserted=batch)
+    report = uploads.ingest_file_report(files, lines, stored, inserted=batch, status=status)
     report.write.mode("error").parquet(f"{run_dir}/file_report")
     append_batch(spark, batch.select(*PAYMENTS_COLUMNS), table_path, key=batch_key)
     return batch

@@ -108,15 +108,22 @@ def test_spend_rank_puts_null_totals_first(edge):
     assert r[5]["whale_rank"] == 7
 
 
-def test_spend_rank_ignores_bucket_count(edge):
+def test_dense_rank_matches_brute_force(spark):
+    import random
+    from decimal import Decimal
+
     from spendkit.operators.ranking import dense_rank_desc_nulls_first
 
-    totals = aggregates.user_totals(edge)
-    ranks = [
-        {r["user_id"]: r["whale_rank"] for r in dense_rank_desc_nulls_first(totals, "total_spend", "whale_rank", buckets=b).collect()}
-        for b in (1, 2, 3, 7, 64)
-    ]
-    assert all(r == ranks[0] for r in ranks)
+    rnd = random.Random(7)
+    # Made-up totals: ties, zero, refunds, tiny and huge values, and NULLs.
+    vals = [Decimal(rnd.choice([0, 1, -1, 12345, 10**12])) * Decimal(rnd.randint(-10**6, 10**6)) / 100 for _ in range(400)]
+    vals += [None, None, Decimal("0.01"), Decimal("-0.01"), Decimal("99999999999.99")] + vals[:50]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "user_id int, total decimal(20,2)")
+    got = {r.user_id: r.whale_rank for r in dense_rank_desc_nulls_first(df, "total", "whale_rank").repartition(5).collect()}
+    distinct = sorted({v for v in vals if v is not None}, reverse=True)
+    bonus = 1 if None in vals else 0
+    want = {i: (1 if v is None else 1 + bonus + distinct.index(v)) for i, v in enumerate(vals)}
+    assert got == want
 
 
 def test_velocity_keeps_true_zero_gap(edge):
