@@ -31,24 +31,24 @@ _TS_COMPACT = r"^(\d{4})(\d{2})(\d{2})$"
 _TS_MON_D_Y = r"^" + _MON + r" (\d{1,2}), (\d{4})$"
 _TS_D_MON_Y = r"^(\d{1,2}) " + _MON + r" (\d{4})$"
 
-# 32 hex digits, plain or hyphenated 8-4-4-4-12.
-_UUID_ANY = r"^([0-9a-fA-F]{32}|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})$"
 
 
 def csv_fields(line: Column) -> Column:
     """Split one CSV line into its fields, removing enclosing quotes.
 
     A quoted field may hold commas; a doubled quote inside it is one quote.
-    An empty line has one empty field.
+    An empty line has one empty field.  Lines without any quote (nearly all)
+    take a plain split; only quoted lines go through the field pattern.
     """
     raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
-    return F.transform(
+    unquoted = F.transform(
         raw,
         lambda f: F.when(
             (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
             F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(unquoted)
 
 
 def is_blank(line: Column) -> Column:
@@ -71,12 +71,31 @@ def parse_uuid(text: Column) -> Column:
     """Canonical lower-case hyphenated UUID, or NULL when the text is no UUID.
 
     One pair of enclosing braces is removed; 32 hex digits, plain or in the
-    8-4-4-4-12 form and in any case, are accepted.
+    8-4-4-4-12 form and in any case, are accepted.  Checked with plain
+    string functions: lengths, hyphen positions and a hex-digit filter.
     """
-    unbraced = F.regexp_replace(F.trim(text), r"^\{(.*)\}$", "$1")
-    hexes = F.lower(F.regexp_replace(unbraced, "-", ""))
-    canonical = F.regexp_replace(hexes, r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
-    return F.when(unbraced.rlike(_UUID_ANY), canonical)
+    t = F.trim(text)
+    braced = t.startswith("{") & t.endswith("}")
+    body = F.substring(t, F.when(braced, 2).otherwise(1), F.length(t) - F.when(braced, 2).otherwise(0))
+    hexes = F.lower(F.translate(body, "-", ""))
+    hyphens_at = F.concat(
+        F.substring(body, 9, 1), F.substring(body, 14, 1), F.substring(body, 19, 1), F.substring(body, 24, 1)
+    )
+    shape_ok = (F.length(body) == 32) | ((F.length(body) == 36) & (hyphens_at == "----"))
+    valid = shape_ok & (F.length(hexes) == 32) & (F.length(F.translate(hexes, "0123456789abcdef", "")) == 0)
+    ok_hexes = F.when(valid, hexes)
+    # Every part below is evaluated unconditionally, so Spark computes ``ok_hexes`` once.
+    return F.concat(
+        F.substring(ok_hexes, 1, 8),
+        F.lit("-"),
+        F.substring(ok_hexes, 9, 4),
+        F.lit("-"),
+        F.substring(ok_hexes, 13, 4),
+        F.lit("-"),
+        F.substring(ok_hexes, 17, 4),
+        F.lit("-"),
+        F.substring(ok_hexes, 21, 12),
+    )
 
 
 def parse_int(text: Column) -> Column:

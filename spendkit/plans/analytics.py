@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendkit.operators import aggregates, gaps, requests, risk, summary, trend
 from spendkit.sources.tables import read_payments, read_table
+from spendkit.workspace import materialize, new_run_dir
 
 # Default date range of the summary report: the first half of 2025.
 SUMMARY_START = dt.date(2025, 1, 1)
@@ -55,7 +56,11 @@ def risk_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def risk_report_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return risk.risk_report_json(risk_report_job(spark, tables_dir))
+    """The risk report as one JSON document per user, also written as a JSON-lines folder."""
+    docs = materialize(risk.risk_report_json(risk_report_job(spark, tables_dir)))
+    folder = f"{new_run_dir(spark, 'risk-json')}/documents"
+    docs.select("body").write.mode("error").text(folder)
+    return docs
 
 
 def risk_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendkit.operators import synthetic
-from spendkit.plans.ingest import ingest_files, write_csv
+from spendkit.plans.ingest import ingest_folder, write_csv
 from spendkit.schema import PAYMENTS_COLUMNS
-from spendkit.sources.landing import landed_files, landed_lines
 from spendkit.sources.store import append_batch, payments_with_store
 from spendkit.sources.tables import read_payments, read_table
 from spendkit.workspace import new_run_dir
@@ -73,11 +72,8 @@ def stress_ingest(spark: SparkSession, runs: DataFrame, base: DataFrame, run_dir
         .option("header", True)
         .csv(landing)
     )
-    files = landed_files(spark, landing, "*.csv")
-    lines = landed_lines(spark, landing, "*.csv")
     table_path = f"{run_dir}/payments"
-    stored = payments_with_store(base, spark, table_path)
-    ingest_files(spark, files, lines, stored, table_path, run_dir)
+    ingest_folder(spark, landing, payments_with_store(base, spark, table_path), table_path, run_dir, "*.csv")
     report = spark.read.parquet(f"{run_dir}/file_report")
     run_of = F.regexp_extract(F.col("file_path"), r"run_id=(\d+)", 1).cast("long")
     per_run = report.groupBy(run_of.alias("run_id")).agg(

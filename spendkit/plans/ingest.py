@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendkit.operators import uploads
 from spendkit.schema import PAYMENTS_COLUMNS
+from spendkit.sources.landing import landed_files, landed_lines
 from spendkit.sources.store import append_batch, payments_with_store
 from spendkit.sources.tables import read_payments, read_table
 from spendkit.workspace import materialize, new_run_dir
@@ -110,6 +111,20 @@ def ingest_files(
     return batch
 
 
+def ingest_folder(
+    spark: SparkSession, landing: str, stored: DataFrame, table_path: str, run_dir: str, glob: str = "*"
+) -> DataFrame:
+    """Load the files of a landing folder by the same rules; returns the stored rows.
+
+    Loaded and rejected files are both left in place; the per-file report
+    under ``run_dir/file_report`` says which files were loaded, for whoever
+    tidies the landing folder.
+    """
+    files = landed_files(spark, landing, glob)
+    lines = landed_lines(spark, landing, glob)
+    return ingest_files(spark, files, lines, stored, table_path, run_dir)
+
+
 def ingest_csv_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every landed file of a tables folder into a fresh appended-batch table over its payments."""
     run_dir = new_run_dir(spark, "ingest")
