@@ -1,9 +1,10 @@
 """Deterministic random draws for synthetic tables.
 
-A value is a hash of the run's key (seed, profile, date), the row number and
-the field name, so a run gives identical rows on any cluster, in any
-partitioning, and can be regenerated or checked at will.  ``rand(seed)``
-would change with the partition count.
+A value is a 64-bit hash of the run's key columns (seed, profile, date), the
+row number and the field name, so a run gives identical rows on any
+cluster, in any partitioning, and can be regenerated or checked at will.
+``rand(seed)`` would change with the partition count.  Hashing the columns
+directly (no text key) keeps generation inside generated code.
 """
 
 from __future__ import annotations
@@ -12,20 +13,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def draw_key(*parts: Column) -> Column:
-    """Text key of a draw: the parts joined with ':'."""
-    return F.concat_ws(":", *[p.cast("string") for p in parts])
+def draw(parts: list[Column], field: str) -> Column:
+    """A 64-bit hash of the key columns and the field name."""
+    return F.xxhash64(*parts, F.lit(field))
 
 
-def uniform_int(key: Column, field: str, low: int, high: int) -> Column:
-    """Integer uniform on [low, high] from a 64-bit hash of the key and field."""
-    h = F.xxhash64(key, F.lit(field))
-    return (F.lit(low) + F.pmod(h, F.lit(high - low + 1))).cast("long")
+def uniform_int(parts: list[Column], field: str, low: int, high: int) -> Column:
+    """Integer uniform on [low, high]."""
+    return (F.lit(low) + F.pmod(draw(parts, field), F.lit(high - low + 1))).cast("long")
 
 
-def uuid4(key: Column, field: str = "id") -> Column:
-    """A version-4 UUID in canonical lower-case form, from 128 hashed bits of the key."""
-    h = F.md5(F.concat_ws(":", key, F.lit(field)))
+def _hex16(h: Column) -> Column:
+    return F.lpad(F.lower(F.hex(h)), 16, "0")
+
+
+def uuid4(parts: list[Column], field: str = "id") -> Column:
+    """A version-4 UUID in canonical lower-case form from 128 hashed bits."""
+    h = F.concat(_hex16(draw(parts, f"{field}:hi")), _hex16(draw(parts, f"{field}:lo")))
     variant = F.lower(F.hex(F.conv(F.substring(h, 17, 1), 16, 10).cast("int").bitwiseAND(3).bitwiseOR(8)))
     return F.concat(
         F.substring(h, 1, 8),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendkit.functions.draws import draw_key, uniform_int, uuid4
+from spendkit.functions.draws import uniform_int, uuid4
 from spendkit.schema import AMOUNT_TYPE, PAYMENTS_COLUMNS
 
 CHUNK_ROWS = 100_000
@@ -34,14 +34,14 @@ def numbered_rows(runs: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     return spread.withColumn("seq", F.explode(F.sequence(lo, hi))).drop("_chunk")
 
 
-def _amount(key: Column, low_cents: int, high_cents: int) -> Column:
+def _amount(key: list[Column], low_cents: int, high_cents: int) -> Column:
     return (uniform_int(key, "amount", low_cents, high_cents).cast("decimal(12,0)") / 100).cast(AMOUNT_TYPE)
 
 
 def bulk_rows(runs: DataFrame) -> DataFrame:
     """Bulk runs: users 1-1000, products 1-500, times in the year before ``as_of``, amounts 5.00-500.00."""
     r = numbered_rows(runs.where(F.col("profile") == "bulk"))
-    key = draw_key(F.col("seed"), F.col("profile"), F.col("as_of"), F.col("seq"))
+    key = [F.col("seed"), F.col("profile"), F.col("as_of"), F.col("seq")]
     back = uniform_int(key, "timestamp", 0, 365 * SECONDS_PER_DAY)
     return r.select(
         "run_id",
@@ -63,7 +63,7 @@ def daily_rows(runs: DataFrame) -> DataFrame:
     """
     r = numbered_rows(runs.where(F.col("profile") == "daily"))
     run_date = F.to_date("as_of")
-    key = draw_key(F.col("seed"), F.col("profile"), run_date, F.col("seq"))
+    key = [F.col("seed"), F.col("profile"), run_date, F.col("seq")]
     day_start = F.date_sub(run_date, 1).cast("timestamp_ntz")
     return r.select(
         "run_id",
@@ -80,7 +80,7 @@ def daily_rows(runs: DataFrame) -> DataFrame:
 def regular_rows(runs: DataFrame) -> DataFrame:
     """Regular stress series: one row per minute from ``as_of``, users 1-999, products 1-499, 10.00-1000.00."""
     r = numbered_rows(runs.where(F.col("profile") == "regular"))
-    key = draw_key(F.col("seed"), F.lit("regular"), F.col("seq"))
+    key = [F.col("seed"), F.lit("regular"), F.col("seq")]
     return r.select(
         "run_id",
         "seq",
