@@ -27,19 +27,19 @@ def _hex16(h: Column) -> Column:
     return F.lpad(F.lower(F.hex(h)), 16, "0")
 
 
+# Bit masks that make 128 hashed bits a version-4, RFC 4122 variant UUID.
+_VERSION_CLEAR = ~0xF000
+_VERSION_4 = 0x4000
+_VARIANT_CLEAR = 0x3FFFFFFFFFFFFFFF
+_VARIANT_RFC = -0x8000000000000000
+
+
 def uuid4(parts: list[Column], field: str = "id") -> Column:
     """A version-4 UUID in canonical lower-case form from 128 hashed bits."""
-    h = F.concat(_hex16(draw(parts, f"{field}:hi")), _hex16(draw(parts, f"{field}:lo")))
-    variant = F.lower(F.hex(F.conv(F.substring(h, 17, 1), 16, 10).cast("int").bitwiseAND(3).bitwiseOR(8)))
+    hi = draw(parts, f"{field}:hi").bitwiseAND(F.lit(_VERSION_CLEAR)).bitwiseOR(F.lit(_VERSION_4))
+    lo = draw(parts, f"{field}:lo").bitwiseAND(F.lit(_VARIANT_CLEAR)).bitwiseOR(F.lit(_VARIANT_RFC))
+    a, b = _hex16(hi), _hex16(lo)
     return F.concat(
-        F.substring(h, 1, 8),
-        F.lit("-"),
-        F.substring(h, 9, 4),
-        F.lit("-4"),
-        F.substring(h, 14, 3),
-        F.lit("-"),
-        variant,
-        F.substring(h, 18, 3),
-        F.lit("-"),
-        F.substring(h, 21, 12),
+        F.substring(a, 1, 8), F.lit("-"), F.substring(a, 9, 4), F.lit("-"), F.substring(a, 13, 4), F.lit("-"),
+        F.substring(b, 1, 4), F.lit("-"), F.substring(b, 5, 12),
     )

@@ -38,8 +38,11 @@ def rounded_gap_minutes(gap_us: Column) -> Column:
     return F.when(hundredths != 0, hundredths / F.lit(100.0))
 
 
-def risk_profile(tx: DataFrame) -> DataFrame:
-    """Per non-NULL user: global spend rank, volatility, lifetime total, largest amount, shortest gap."""
+def risk_profile(tx: DataFrame, user_id: int | None = None) -> DataFrame:
+    """Per non-NULL user: global spend rank, volatility, lifetime total, largest amount, shortest gap.
+
+    With ``user_id``, only that user's row is returned; the rank stays global.
+    """
     stats = tx.groupBy("user_id").agg(
         F.sum(AMT).cast(TOTAL_TYPE).alias("_total"),
         F.count(AMT).alias("_n"),
@@ -49,6 +52,9 @@ def risk_profile(tx: DataFrame) -> DataFrame:
     ranked = dense_rank_desc_nulls_first(stats, "_total", "global_whale_rank").where(
         F.col("user_id").isNotNull()
     )
+    if user_id is not None:
+        ranked = ranked.where(F.col("user_id") == F.lit(user_id))
+        tx = tx.where(F.col("user_id") == F.lit(user_id))
     gaps = shortest_gaps(tx)
     return ranked.join(gaps, "user_id", "left").select(
         "user_id",

@@ -72,6 +72,13 @@ def _headers(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def require_columns(columns: list[str]) -> None:
+    """Raise when a header lacks any of the five payment columns (names compared exactly)."""
+    missing = sorted(set(REQUIRED_COLUMNS) - set(columns))
+    if missing:
+        raise ValueError(f"CSV missing required columns: {', '.join(missing)}")
+
+
 def missing_columns_check(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per accepted file: required names its header lacks and names beyond them, sorted, each once."""
     return _headers(files, lines).select("file_path", "missing", "extra")

@@ -206,3 +206,19 @@ def test_summary_requests_statuses(spark, seed):
     assert r[3]["status"] == 404
     assert (r[4]["status"], r[4]["max_transaction"]) == (200, 100.5)
     assert (r[5]["status"], r[5]["min_transaction"]) == (200, 100.5)
+
+
+def test_single_user_filters_keep_global_rank(seed):
+    one = risk.risk_profile(seed, user_id=456).collect()
+    assert [(r.user_id, r.global_whale_rank) for r in one] == [(456, 2)]
+    assert risk.risk_profile(seed, user_id=9999).count() == 0
+    assert trend.spend_trend(seed, user_id=9999).count() == 0
+    assert [r.user_id for r in trend.chart_series(seed, user_id=123).collect()] == [123]
+
+
+def test_required_columns_error():
+    from spendkit.operators.uploads import require_columns
+
+    with pytest.raises(ValueError, match="missing required columns"):
+        require_columns(["transaction_id", "user_id", "product_id", "transaction_amount"])
+    require_columns(["transaction_amount", "timestamp", "product_id", "user_id", "transaction_id"])
