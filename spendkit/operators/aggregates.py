@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spendkit.operators.ranking import dense_rank_desc_nulls_first
 from spendkit.schema import TOTAL_TYPE
+from spendkit.workspace import materialize
 
 AMT = "transaction_amount"
 
@@ -56,7 +57,7 @@ def user_totals(tx: DataFrame) -> DataFrame:
 
 def spend_rank(tx: DataFrame) -> DataFrame:
     """Dense rank of every user group by total spend, highest first, NULL totals first."""
-    ranked = dense_rank_desc_nulls_first(user_totals(tx), "total_spend", "whale_rank")
+    ranked = dense_rank_desc_nulls_first(materialize(user_totals(tx)), "total_spend", "whale_rank")
     return ranked.select("user_id", "total_spend", "whale_rank")
 
 
@@ -80,7 +81,7 @@ def top_whales(tx: DataFrame, max_rank: int = 100) -> DataFrame:
     stats = tx.groupBy("user_id").agg(
         F.sum(AMT).cast(TOTAL_TYPE).alias("total_spend"), F.count(F.lit(1)).alias("n_transactions")
     )
-    ranked = dense_rank_desc_nulls_first(stats, "total_spend", "whale_rank")
+    ranked = dense_rank_desc_nulls_first(materialize(stats), "total_spend", "whale_rank")
     return ranked.where(
         F.col("user_id").isNotNull() & F.col("total_spend").isNotNull() & (F.col("whale_rank") <= max_rank)
     ).select("user_id", "total_spend", "whale_rank", "n_transactions")

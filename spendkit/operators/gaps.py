@@ -4,11 +4,16 @@ A window partitioned by user alone sends all of one user's rows to one task;
 an automated account with a large share of the table would stall the job.
 Gaps are therefore found in two levels:
 
-1. inside each (user, day): a window ordered by time, so no group is larger
-   than one user's activity on one day;
-2. across days: per (user, day) only the first and last instants are kept,
-   and a window over that user's active days links each day to the previous
-   one.  This level has at most one row per active day.
+1. inside each time bucket of a user: a window ordered by time.  A bucket is
+   one calendar day, or one minute for users with more than
+   ``HOT_USER_ROWS`` rows, so no group is larger than one user's activity on
+   one day (one minute for the heaviest users);
+2. across buckets: per bucket only the first and last instants are kept, and
+   a window over that user's buckets links each to the previous one.  This
+   level has at most one row per active day (minute for the heaviest users).
+
+The heavy users are found from per-user row counts; there are at most
+``total rows / HOT_USER_ROWS`` of them, so their ids are broadcast.
 """
 
 from __future__ import annotations
@@ -19,6 +24,8 @@ from pyspark.sql import functions as F
 from spendkit.schema import MICROS_PER_MINUTE
 
 TS = "timestamp"
+# Users with more rows than this get minute buckets instead of day buckets.
+HOT_USER_ROWS = 2_000_000
 
 
 def micros_between(earlier: Column, later: Column) -> Column:
@@ -26,34 +33,53 @@ def micros_between(earlier: Column, later: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", earlier, later)
 
 
-def _dated(tx: DataFrame, extra: list[str]) -> DataFrame:
-    return tx.where(F.col("user_id").isNotNull() & F.col(TS).isNotNull()).select(
-        "user_id", TS, F.to_date(TS).alias("_day"), *extra
-    )
+def hot_users(user_rows: DataFrame, threshold: int = HOT_USER_ROWS) -> DataFrame:
+    """Users whose row count (column ``n_rows``) exceeds ``threshold``: at most total / threshold of them."""
+    return user_rows.where((F.col("n_rows") > threshold) & F.col("user_id").isNotNull()).select("user_id")
+
+
+def user_row_counts(tx: DataFrame) -> DataFrame:
+    return tx.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def _day_bounds(dated: DataFrame) -> DataFrame:
-    """Per (user, day): first and last instant, and the last instant of the previous active day."""
-    days = dated.groupBy("user_id", "_day").agg(F.min(TS).alias("_first"), F.max(TS).alias("_last"))
-    return days.withColumn(
-        "_prev_last", F.lag("_last").over(Window.partitionBy("user_id").orderBy("_day"))
+def _bucketed(tx: DataFrame, extra: list[str], hot: DataFrame | None, threshold: int) -> DataFrame:
+    """Dated rows of known users with their day and time bucket (0, or minute of day for heavy users)."""
+    dated = tx.where(F.col("user_id").isNotNull() & F.col(TS).isNotNull()).select("user_id", TS, *extra)
+    if hot is None:
+        hot = hot_users(user_row_counts(tx), threshold)
+    flagged = dated.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "user_id", "left")
+    minute_of_day = F.hour(TS) * 60 + F.minute(TS)
+    return flagged.select(
+        "user_id",
+        TS,
+        *extra,
+        F.to_date(TS).alias("_day"),
+        F.when(F.col("_hot"), minute_of_day).otherwise(F.lit(0)).alias("_sub"),
     )
 
 
-def transaction_gaps(tx: DataFrame) -> DataFrame:
+_BUCKET = ["user_id", "_day", "_sub"]
+
+
+def _linked(buckets: DataFrame) -> DataFrame:
+    """Add ``_prev_last``: the last instant of the user's previous non-empty bucket."""
+    order = Window.partitionBy("user_id").orderBy("_day", "_sub")
+    return buckets.withColumn("_prev_last", F.lag("_last").over(order))
+
+
+def transaction_gaps(tx: DataFrame, hot: DataFrame | None = None, threshold: int = HOT_USER_ROWS) -> DataFrame:
     """Every dated transaction of a known user with minutes since that user's previous one.
 
     ``gap_mins`` is exact to the microsecond and NULL for a user's first row.
     Among rows at the same instant one carries the gap from the earlier
     instant and the others get 0.
     """
-    dated = _dated(tx, ["transaction_id"])
-    in_day = dated.withColumn(
-        "_prev",
-        F.lag(TS).over(Window.partitionBy("user_id", "_day").orderBy(TS, "transaction_id")),
+    rows = _bucketed(tx, ["transaction_id"], hot, threshold)
+    in_bucket = rows.withColumn(
+        "_prev", F.lag(TS).over(Window.partitionBy(*_BUCKET).orderBy(TS, "transaction_id"))
     )
-    bounds = _day_bounds(dated).select("user_id", "_day", "_prev_last")
-    joined = in_day.join(bounds, ["user_id", "_day"], "left")
+    bounds = _linked(rows.groupBy(*_BUCKET).agg(F.max(TS).alias("_last"))).select(*_BUCKET, "_prev_last")
+    joined = in_bucket.join(bounds, _BUCKET, "left")
     prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
     return joined.select(
         "transaction_id",
@@ -63,33 +89,28 @@ def transaction_gaps(tx: DataFrame) -> DataFrame:
     )
 
 
-def shortest_gaps(tx: DataFrame) -> DataFrame:
+def shortest_gaps(tx: DataFrame, hot: DataFrame | None = None, threshold: int = HOT_USER_ROWS) -> DataFrame:
     """Per user with dated rows: the smallest gap in microseconds (NULL with fewer than two)."""
-    dated = _dated(tx, [])
-    in_day = dated.withColumn(
-        "_gap",
-        micros_between(F.lag(TS).over(Window.partitionBy("user_id", "_day").orderBy(TS)), F.col(TS)),
+    rows = _bucketed(tx, [], hot, threshold)
+    in_bucket = rows.withColumn(
+        "_gap", micros_between(F.lag(TS).over(Window.partitionBy(*_BUCKET).orderBy(TS)), F.col(TS))
     )
-    day_min = in_day.groupBy("user_id", "_day").agg(
-        F.min("_gap").alias("_min_in_day"), F.min(TS).alias("_first"), F.max(TS).alias("_last")
-    )
-    linked = day_min.withColumn(
-        "_prev_last", F.lag("_last").over(Window.partitionBy("user_id").orderBy("_day"))
-    ).withColumn("_cross", micros_between(F.col("_prev_last"), F.col("_first")))
-    return linked.groupBy("user_id").agg(
-        F.least(F.min("_min_in_day"), F.min("_cross")).alias("shortest_gap_us")
+    per_bucket = in_bucket.groupBy(*_BUCKET).agg(
+        F.min("_gap").alias("_min_in"), F.min(TS).alias("_first"), F.max(TS).alias("_last")
     )
+    linked = _linked(per_bucket).withColumn("_cross", micros_between(F.col("_prev_last"), F.col("_first")))
+    return linked.groupBy("user_id").agg(F.least(F.min("_min_in"), F.min("_cross")).alias("shortest_gap_us"))
 
 
-def velocity(tx: DataFrame) -> DataFrame:
+def velocity(tx: DataFrame, threshold: int = HOT_USER_ROWS) -> DataFrame:
     """Per non-NULL user: the true shortest gap in minutes (0 for simultaneous rows) and largest amount."""
-    gaps = shortest_gaps(tx)
-    amounts = (
+    stats = (
         tx.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.max("transaction_amount").cast("double").alias("max_amount"))
+        .agg(F.max("transaction_amount").cast("double").alias("max_amount"), F.count(F.lit(1)).alias("n_rows"))
     )
-    return amounts.join(gaps, "user_id", "left").select(
+    gaps = shortest_gaps(tx, hot_users(stats, threshold))
+    return stats.join(gaps, "user_id", "left").select(
         "user_id",
         (F.col("shortest_gap_us") / F.lit(float(MICROS_PER_MINUTE))).alias("shortest_gap_mins"),
         "max_amount",
@@ -115,4 +136,3 @@ def simultaneous_transactions(tx: DataFrame) -> DataFrame:
     return g.where(F.col("n") >= 2).select(
         "user_id", TS, "n", "transaction_ids", F.col("_lo").eqNullSafe(F.col("_hi")).alias("same_payload")
     )
-

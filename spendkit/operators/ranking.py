@@ -9,9 +9,7 @@ for any ``decimal(20,2)`` value), which makes the offsets table safe to
 broadcast; and the number of distinct values inside one range is bounded by
 its width in cents.  Rows are then matched back to their value's rank with
 an equi-join, which adaptive query execution can split when one value is
-shared by very many rows.  No data statistics are collected first; the
-input (one row per user) is checkpointed once because the plan reads it
-twice.
+shared by very many rows.  No data statistics are collected first.
 """
 
 from __future__ import annotations
@@ -21,8 +19,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendkit.workspace import materialize
-
 _VALUE = "__rank_value"
 _RANGE = "__rank_range"
 
@@ -44,10 +40,9 @@ def dense_rank_desc_nulls_first(df: DataFrame, value_col: str, rank_col: str) ->
 
     All NULL values share rank 1; a number gets 1 + the count of distinct
     higher numbers, + 1 when any NULL exists.  The result does not depend on
-    row order or partitioning.
+    row order or partitioning.  The plan reads ``df`` twice (distinct values,
+    then the join back), so callers pass a materialized frame.
     """
-    # The input is read twice (distinct values, then the join back): write it once.
-    df = materialize(df)
     values = df.select(F.col(value_col).alias(_VALUE)).distinct()
     # NULL sorts first: give it a range above every number.
     ranged = values.withColumn(

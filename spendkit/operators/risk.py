@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendkit.operators.aggregates import exact_mean, volatility_expr
-from spendkit.operators.gaps import shortest_gaps
+from spendkit.operators.gaps import hot_users, shortest_gaps
 from spendkit.operators.ranking import dense_rank_desc_nulls_first
 from spendkit.schema import RISK_ANALYSIS_NOTE, TOTAL_TYPE
+from spendkit.workspace import materialize
 
 AMT = "transaction_amount"
 
@@ -43,11 +44,15 @@ def risk_profile(tx: DataFrame, user_id: int | None = None) -> DataFrame:
 
     With ``user_id``, only that user's row is returned; the rank stays global.
     """
-    stats = tx.groupBy("user_id").agg(
-        F.sum(AMT).cast(TOTAL_TYPE).alias("_total"),
-        F.count(AMT).alias("_n"),
-        F.stddev_pop(AMT).alias("_sd"),
-        F.max(AMT).alias("_max"),
+    # One row per user, read by the rank (twice) and for the heavy-user list: write it once.
+    stats = materialize(
+        tx.groupBy("user_id").agg(
+            F.sum(AMT).cast(TOTAL_TYPE).alias("_total"),
+            F.count(AMT).alias("_n"),
+            F.stddev_pop(AMT).alias("_sd"),
+            F.max(AMT).alias("_max"),
+            F.count(F.lit(1)).alias("n_rows"),
+        )
     )
     ranked = dense_rank_desc_nulls_first(stats, "_total", "global_whale_rank").where(
         F.col("user_id").isNotNull()
@@ -55,7 +60,7 @@ def risk_profile(tx: DataFrame, user_id: int | None = None) -> DataFrame:
     if user_id is not None:
         ranked = ranked.where(F.col("user_id") == F.lit(user_id))
         tx = tx.where(F.col("user_id") == F.lit(user_id))
-    gaps = shortest_gaps(tx)
+    gaps = shortest_gaps(tx, hot_users(stats))
     return ranked.join(gaps, "user_id", "left").select(
         "user_id",
         "global_whale_rank",
@@ -91,9 +96,14 @@ def risk_flags(tx: DataFrame, gap_threshold: float = 1.0, volatility_threshold:
     stats = (
         tx.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.sum(AMT).alias("_sum"), F.count(AMT).alias("_n"), F.stddev_pop(AMT).alias("_sd"))
+        .agg(
+            F.sum(AMT).alias("_sum"),
+            F.count(AMT).alias("_n"),
+            F.stddev_pop(AMT).alias("_sd"),
+            F.count(F.lit(1)).alias("n_rows"),
+        )
     )
-    gaps = shortest_gaps(tx)
+    gaps = shortest_gaps(tx, hot_users(stats))
     v = stats.join(gaps, "user_id", "left").select(
         "user_id",
         (F.col("shortest_gap_us") / F.lit(60_000_000.0)).alias("shortest_gap_mins"),

@@ -119,7 +119,8 @@ def test_dense_rank_matches_brute_force(spark):
     vals = [Decimal(rnd.choice([0, 1, -1, 12345, 10**12])) * Decimal(rnd.randint(-10**6, 10**6)) / 100 for _ in range(400)]
     vals += [None, None, Decimal("0.01"), Decimal("-0.01"), Decimal("99999999999.99")] + vals[:50]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "user_id int, total decimal(20,2)")
-    got = {r.user_id: r.whale_rank for r in dense_rank_desc_nulls_first(df, "total", "whale_rank").repartition(5).collect()}
+    ranked = dense_rank_desc_nulls_first(df, "total", "whale_rank").repartition(5)
+    got = {r.user_id: r.whale_rank for r in ranked.collect()}
     distinct = sorted({v for v in vals if v is not None}, reverse=True)
     bonus = 1 if None in vals else 0
     want = {i: (1 if v is None else 1 + bonus + distinct.index(v)) for i, v in enumerate(vals)}
@@ -222,3 +223,21 @@ def test_required_columns_error():
     with pytest.raises(ValueError, match="missing required columns"):
         require_columns(["transaction_id", "user_id", "product_id", "transaction_amount"])
     require_columns(["transaction_amount", "timestamp", "product_id", "user_id", "transaction_id"])
+
+
+def test_minute_buckets_for_heavy_users_give_the_same_gaps(edge, spark):
+    from spendkit.operators.gaps import hot_users, shortest_gaps, transaction_gaps, user_row_counts
+
+    heavy = payments(
+        spark,
+        [(9, 1, f"2025-01-0{d} {h:02d}:{m:02d}:{s:02d}", "1") for d in (1, 2) for h in (0, 13, 23) for m in (0, 59) for s in (0, 30)],
+    )
+    tx = edge.unionByName(heavy)
+    all_hot = hot_users(user_row_counts(tx), threshold=0)
+    none_hot = hot_users(user_row_counts(tx), threshold=10**9)
+    assert sorted(map(tuple, shortest_gaps(tx, all_hot).collect()), key=repr) == sorted(
+        map(tuple, shortest_gaps(tx, none_hot).collect()), key=repr
+    )
+    a = {r.transaction_id: r.gap_mins for r in transaction_gaps(tx, all_hot).collect()}
+    b = {r.transaction_id: r.gap_mins for r in transaction_gaps(tx, none_hot).collect()}
+    assert a == b
