@@ -242,3 +242,24 @@ def test_timestamp_texts(case):
     for r in uploads.parse_timestamps(files, lines).collect():
         want = None if r.raw in NA else py_ts(r.raw)
         assert (r.ts, r.valid) == (want, r.raw in NA or want is not None), r.raw
+
+
+def test_canonical_id_texts(case):
+    spark, files, lines, stored, (status, coerced, *_rest) = case
+    got = {r.raw: r.canonical for r in uploads.canonical_transaction_ids(files, lines).collect()}
+    fl = {r.file_path: r for r in files.collect()}
+    want = {}
+    headers = {}
+    for r in lines.where("line_no = 0").collect():
+        headers[r.file_path] = split(r.line)
+    for r in lines.where("line_no >= 1").collect():
+        f = fl.get(r.file_path)
+        hdr = headers.get(r.file_path, [])
+        if f is None or not f.original_name.endswith(".csv") or set(REQUIRED) - set(hdr) or not r.line.strip(" \t"):
+            continue
+        fields = split(r.line)
+        pos = hdr.index("transaction_id")
+        if pos < len(fields):
+            raw = fields[pos].strip(" ")
+            want[raw] = py_uuid(raw) if raw not in NA else None
+    assert got == want
