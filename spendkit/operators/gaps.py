@@ -121,10 +121,14 @@ def simultaneous_transactions(tx: DataFrame) -> DataFrame:
     """Groups of one user's rows at exactly the same instant (two or more rows).
 
     ``same_payload`` is true when all rows share product and amount, NULL
-    equal to NULL (double submits).
+    equal to NULL (double submits).  Instants are counted first (a partial
+    aggregate); only the repeated ones are joined back and their ids listed,
+    so no list is built for the single rows that make up nearly all data.
     """
+    dated = tx.where(F.col("user_id").isNotNull() & F.col(TS).isNotNull())
+    repeated = dated.groupBy("user_id", TS).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
     g = (
-        tx.where(F.col("user_id").isNotNull() & F.col(TS).isNotNull())
+        dated.join(repeated.select("user_id", TS), ["user_id", TS], "left_semi")
         .groupBy("user_id", TS)
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -133,6 +137,4 @@ def simultaneous_transactions(tx: DataFrame) -> DataFrame:
             F.max(F.struct("product_id", "transaction_amount")).alias("_hi"),
         )
     )
-    return g.where(F.col("n") >= 2).select(
-        "user_id", TS, "n", "transaction_ids", F.col("_lo").eqNullSafe(F.col("_hi")).alias("same_payload")
-    )
+    return g.select("user_id", TS, "n", "transaction_ids", F.col("_lo").eqNullSafe(F.col("_hi")).alias("same_payload"))

@@ -7,9 +7,8 @@ job are loaded by exactly the same rules as the stored landing tables.
 
 Line numbers are exact without any per-file window: each input split is
 counted, split counts are summed per file in order of their byte offset (one
-row per split), and a line's number is its split's offset plus
-its position inside the split.  A very large file therefore stays spread
-over many tasks.
+row per split), and a line's number is its split's offset plus its position
+inside the split.  A very large file therefore stays spread over many tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendkit.workspace import materialize
+
 
 def landed_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Files under ``folder`` (recursively): path, name, and modification time as arrival time."""
@@ -36,7 +37,7 @@ def landed_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame
     )
 
 
-def landed_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+def landed_lines(spark: SparkSession, folder: str, glob: str = "*", broadcast_splits: int = 1_000_000) -> DataFrame:
     """Every line of the files under ``folder`` with its exact 0-based line number."""
     raw = (
         spark.read.option("recursiveFileLookup", "true")
@@ -59,6 +60,11 @@ def landed_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame
             F.lit(0),
         ),
     ).select("file_path", "_block", "_first_pos", "_offset")
+    # One row per input split.  Written once and counted: when the count is within
+    # ``broadcast_splits`` it is broadcast, and the lines are numbered without a shuffle.
+    offsets = materialize(offsets)
+    if offsets.count() <= broadcast_splits:
+        offsets = F.broadcast(offsets)
     numbered = raw.join(offsets, ["file_path", "_block"])
     return numbered.select(
         "file_path",
