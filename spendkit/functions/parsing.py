@@ -22,6 +22,11 @@ _CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 _MON = "(" + "|".join(MONTH_ABBREVIATIONS) + ")"
 
+# A canonical id: lower-case hex in the 8-4-4-4-12 form.
+_UUID_CANONICAL = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+# The common timestamp spelling, read directly by the cast.
+_TS_PLAIN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+
 # Accepted timestamp spellings.
 _TS_ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?$"
 _TS_SLASH_DMY = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
@@ -75,6 +80,12 @@ def parse_uuid(text: Column) -> Column:
     string functions: lengths, hyphen positions and a hex-digit filter.
     """
     t = F.trim(text)
+    general = _parse_uuid_general(t)
+    # Already canonical (nearly every id): one pattern check, no rebuilding.
+    return F.when(t.rlike(_UUID_CANONICAL), t).otherwise(general)
+
+
+def _parse_uuid_general(t: Column) -> Column:
     braced = t.startswith("{") & t.endswith("}")
     body = F.substring(t, F.when(braced, 2).otherwise(1), F.length(t) - F.when(braced, 2).otherwise(0))
     hexes = F.lower(F.translate(body, "-", ""))
@@ -161,7 +172,8 @@ def parse_timestamp(text: Column) -> Column:
     ampm = F.when((h >= 1) & (h <= 12), F.timestamp_add("HOUR", shift, clock))
 
     return (
-        F.when(t.rlike(_TS_ISO), iso)
+        F.when(t.rlike(_TS_PLAIN), _ts(t))
+        .when(t.rlike(_TS_ISO), iso)
         .when(t.rlike(_TS_SLASH_DMY), slash)
         .when(t.rlike(_TS_SLASH_AMPM), ampm)
         .when(t.rlike(_TS_YMD_SLASH), _ts(F.regexp_replace(t, "/", "-")))

@@ -28,13 +28,15 @@ def landed_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame
         .load(folder)
         .select("path", "modificationTime")
     )
-    return listing.select(
+    # Written once: one row per file.  Spark then sizes joins against the listing by its
+    # real size rather than by the files' contents.
+    return materialize(listing.select(
         F.col("path").alias("file_path"),
         F.element_at(F.split(F.col("path"), "/"), -1).alias("original_name"),
         F.lit("upload").alias("source"),
         F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-    )
+    ))
 
 
 def landed_lines(spark: SparkSession, folder: str, glob: str = "*", broadcast_splits: int = 1_000_000) -> DataFrame:

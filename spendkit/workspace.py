@@ -26,14 +26,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
     For an intermediate result that a plan needs several times (Spark would
-    otherwise recompute it, scan included, for every use); the checkpoint
-    also cuts lineage, so a lost executor does not replay the whole plan.
+    otherwise recompute it, scan included, for every use).  The written table
+    also cuts lineage, so a lost executor does not replay the whole plan; it
+    is computed in one pass, unlike an unpersisted ``checkpoint()``, which
+    evaluates its plan twice.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, 'intermediate')}/data"
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
