@@ -111,48 +111,38 @@ def read_csv_by_header(files: DataFrame, lines: DataFrame, keep_order: bool = Fa
     return out.select("file_path", "line_no", *REQUIRED_COLUMNS, "n_fields")
 
 
-def _bad(raw: Column, parsed: Column) -> Column:
-    """1 when a present, non-token field failed to parse."""
-    return F.when(raw.isNotNull() & ~is_na_token(raw) & parsed.isNull(), 1).otherwise(0)
-
-
 def coerce_fields(read: DataFrame) -> DataFrame:
     """Typed payment values per read line and the number of fields that failed to parse.
 
     Fields are trimmed; missing-value tokens and absent fields are NULL
-    without error.  A NULL transaction id always counts as a failure.
+    without error.  A NULL transaction id always counts as a failure.  The
+    cleaned texts are computed once in their own projection (Spark keeps a
+    non-trivial expression used several times there), so every parser reads
+    a plain column instead of re-trimming its input in each branch.
     """
-    tid = parse_uuid(clean_field(F.col("transaction_id")))
-    uid = parse_int(clean_field(F.col("user_id")))
-    pid = parse_int(clean_field(F.col("product_id")))
-    ts = parse_timestamp(clean_field(F.col("timestamp")))
-    amt = parse_amount(clean_field(F.col("transaction_amount")))
     keep = [c for c in read.columns if c not in REQUIRED_COLUMNS]
-    typed = read.select(
+    cleaned = read.select(*keep, *[clean_field(F.col(c)).alias(f"_c_{c}") for c in REQUIRED_COLUMNS])
+    typed = cleaned.select(
         *keep,
-        tid.alias("_tid"),
-        uid.alias("_uid"),
-        pid.alias("_pid"),
-        ts.alias("_ts"),
-        amt.alias("_amt"),
-        *[F.col(c).alias(f"_raw_{c}") for c in REQUIRED_COLUMNS],
+        *[F.col(f"_c_{c}") for c in REQUIRED_COLUMNS],
+        parse_uuid(F.col("_c_transaction_id")).alias("transaction_id"),
+        parse_int(F.col("_c_user_id")).alias("user_id"),
+        parse_int(F.col("_c_product_id")).alias("product_id"),
+        parse_timestamp(F.col("_c_timestamp")).alias("timestamp"),
+        parse_amount(F.col("_c_transaction_amount")).alias("transaction_amount"),
     )
+
+    def failed(c: str) -> Column:
+        return F.when(F.col(f"_c_{c}").isNotNull() & F.col(c).isNull(), 1).otherwise(0)
+
     bad = (
-        F.when(F.col("_tid").isNull(), 1).otherwise(0)
-        + _bad(F.col("_raw_user_id"), F.col("_uid"))
-        + _bad(F.col("_raw_product_id"), F.col("_pid"))
-        + _bad(F.col("_raw_timestamp"), F.col("_ts"))
-        + _bad(F.col("_raw_transaction_amount"), F.col("_amt"))
-    )
-    return typed.select(
-        *keep,
-        F.col("_tid").alias("transaction_id"),
-        F.col("_uid").alias("user_id"),
-        F.col("_pid").alias("product_id"),
-        F.col("_ts").alias("timestamp"),
-        F.col("_amt").alias("transaction_amount"),
-        bad.cast("int").alias("bad_values"),
+        F.when(F.col("transaction_id").isNull(), 1).otherwise(0)
+        + failed("user_id")
+        + failed("product_id")
+        + failed("timestamp")
+        + failed("transaction_amount")
     )
+    return typed.select(*keep, *PAYMENTS_COLUMNS, bad.cast("int").alias("bad_values"))
 
 
 def coerce_upload_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
