@@ -51,7 +51,7 @@ def py_decimal(text):
 
 def py_int(text):
     d = py_decimal(text)
-    if d is None:
+    if d is None or abs(d) >= 2**32:
         return None
     v = int(d.quantize(Decimal(1), rounding=ROUND_HALF_UP))
     return v if -(2**31) <= v < 2**31 else None
@@ -59,7 +59,7 @@ def py_int(text):
 
 def py_amount(text):
     d = py_decimal(text)
-    if d is None:
+    if d is None or abs(d) >= 10**9:
         return None
     v = d.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
     return v if abs(v) < Decimal(100_000_000) else None
