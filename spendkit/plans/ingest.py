@@ -78,7 +78,6 @@ def duplicate_ids_across_files_job(spark: SparkSession, tables_dir: str) -> Data
 def ingest_file_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     files, lines = _landing(spark, tables_dir)
     rows, status = _loadable(spark, tables_dir)
-    status = materialize(status)
     inserted = uploads.only_new(uploads.first_wins(rows), read_payments(spark, tables_dir))
     return uploads.ingest_file_report(files, lines, read_payments(spark, tables_dir), inserted=inserted, status=status)
 
@@ -95,13 +94,13 @@ def ingest_files(
     """Load landed files into the payments table at ``table_path``; returns the stored rows.
 
     ``stored`` is every row already in payments (the base table and earlier
-    batches).  Lines are parsed once and checkpointed; file statuses, the
+    batches).  Lines are parsed once and written; file statuses, the
     stored rows and the per-file report all reuse them.  The stored rows and
     the report are written under ``run_dir`` before the append, so re-reading
     them never re-runs the duplicate check against the grown table.
     """
     parsed = materialize(uploads.parse_lines(files, lines))
-    status = materialize(uploads.validate_upload_files(files, lines, parsed))
+    status = uploads.validate_upload_files(files, lines, parsed)
     rows = uploads.stored_rows(files, lines, stored, parsed, status)
     rows.write.mode("error").parquet(f"{run_dir}/stored_rows")
     batch = spark.read.parquet(f"{run_dir}/stored_rows")
