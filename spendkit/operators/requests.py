@@ -59,12 +59,17 @@ def _range_blocks(requests: DataFrame) -> DataFrame:
     return cand.where(keep).select("request_id", "user_id", F.col("_k").alias("level"), F.col("_j").alias("block"))
 
 
-def _day_blocks(tx: DataFrame) -> DataFrame:
-    """Per (user, level, block): max, min, exact sum and count of non-NULL amounts."""
+def _day_blocks(tx: DataFrame, users: DataFrame) -> DataFrame:
+    """Per (user, level, block) of the given users: max, min, exact sum and count of non-NULL amounts.
+
+    Rows are reduced to one per user and day (partially, before any shuffle)
+    before they are matched with the users, so no raw row is shuffled by user.
+    """
     daily = (
         tx.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull() & F.col(AMT).isNotNull())
         .groupBy("user_id", _day_number(F.to_date("timestamp")).alias("_d"))
         .agg(F.max(AMT).alias("_max"), F.min(AMT).alias("_min"), F.sum(AMT).alias("_sum"), F.count(AMT).alias("_n"))
+        .join(users, "user_id", "left_semi")
     )
     lv = daily.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(TOP_LEVEL))))
     return lv.groupBy("user_id", "level", _floor_div_pow2(F.col("_d"), F.col("level")).alias("block")).agg(
@@ -76,7 +81,7 @@ def summary_requests(requests: DataFrame, tx: DataFrame) -> DataFrame:
     """Every distinct summary request with status 400 (start after end), 404 (no data) or 200 and its values."""
     reqs = distinct_requests(requests, ["summary"]).select("request_id", "user_id", "start_date", "end_date")
     asked = reqs.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    blocks = _day_blocks(tx.join(asked, "user_id", "left_semi"))
+    blocks = _day_blocks(tx, asked)
     answers = (
         _range_blocks(reqs.where(F.col("user_id").isNotNull()))
         .join(blocks, ["user_id", "level", "block"])
