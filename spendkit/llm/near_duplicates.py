@@ -15,11 +15,14 @@ How the links are found:
     ten most common ones: a pair that agrees 11 times still meets in a rarer
     value.  Lists of very common passages are so never merged, and classes
     with fewer than 11 shared values drop out at once.
-4.  Every list first proposes a few leaders, to which its members are compared.
+4.  Shingles that a class has for itself can match nothing.  A class with more
+    than a quarter of them drops out, and a pair whose shared shingles could not
+    reach the similarity is no candidate.
+5.  Every list first proposes a few leaders, to which its members are compared.
     Members of one component need no further comparison, so a group of
-    thousands of near copies costs a few comparisons each.  The pairs left
-    between different components are then compared in full.
-5.  Every candidate is confirmed on the full sets of shingles.
+    thousands of near copies costs a few comparisons each.  When leaders find
+    little more, all pairs left between different components are compared.
+6.  Every candidate is confirmed on the full sets of shingles.
 
 Defined cases: text without words, or null, is linked with nothing; rows that
 share a doc_id count as one document in a component; rows without a doc_id are
@@ -28,7 +31,6 @@ linked with nothing and kept; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -44,8 +46,9 @@ COORDINATES = 32
 AGREEING = 11
 MIN_SIMILARITY = 75  # per cent
 LEADERS = 4
-#: Pairs left for each posting below which the remaining pairs are compared in full.
-FEW_PAIRS = 2
+#: Leaders are drawn anew while at least this share of the comparisons finds a link.
+WORTHWHILE = 0.05
+MEMBER = ("id", "n_shingles", "n_shared", "component")
 #: Words hashed at a time.
 BLOCK_WORDS = 400_000
 
@@ -128,28 +131,54 @@ def postings(classes: DataFrame) -> DataFrame:
     return by_class.select("id", "n_shingles", "weight", F.explode(kept["value"]).alias("value"))
 
 
-def _similar_size(a: Column, b: Column) -> Column:
-    return 100 * F.least(a, b) >= MIN_SIMILARITY * F.greatest(a, b)
+def _can_link(x: str, y: str) -> Column:
+    """Whether two classes could be similar enough, were all shingles that either shares with anyone common to both."""
+    size = lambda c: F.col(f"{c}n_shingles")
+    common = F.least(F.col(f"{x}n_shared"), F.col(f"{y}n_shared"))
+    return 100 * common >= MIN_SIMILARITY * (size(x) + size(y) - common)
+
+
+def with_shared(posts: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``n_shared``, how many of a class's shingles occur in another class, and drop classes that share too few.
+
+    Edited copies keep shingles of their own, which no partner can match.  This
+    bound spares the comparison of all heavily edited copies with each other.
+    """
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text in zip(batch.column("id"), batch.column("text")):
+                found = np.unique(shingle_hashes([lower_words(text.as_py())])[0]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array([key.as_py()] * len(found), batch.schema.field("id").type), pa.array(found)], names=["id", "shingle"])
+
+    each = texts.mapInArrow(hashes, f"id {texts.schema['id'].dataType.simpleString()}, shingle long")
+    own = each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1").groupBy("id").agg(F.count("*").alias("n_own"))
+    shared = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
+    return posts.join(own, "id", "left").withColumn("n_shared", shared).drop("n_own").where(100 * F.col("n_shared") >= MIN_SIMILARITY * F.col("n_shingles"))
 
 
 def _leader_pairs(posts: DataFrame, round_no: int) -> DataFrame:
     """Pairs of a class with the leaders of its lists.
 
-    The first leader of a list is the member whose values are the most shared,
+    A class is compared with the ``LEADERS`` that it meets in most lists.  The
+    first leader of a list is the member whose values are the most shared,
     which is the one closest to what a group of near copies has in common; the
     others are drawn by hash, anew in each round.
     """
-    orders = [F.struct(-F.col("weight") if not round_no else F.xxhash64("id", F.lit(-round_no)), "id", "n_shingles", "component")]
-    orders += [F.struct(F.xxhash64("id", F.lit(round_no * LEADERS + k)), "id", "n_shingles", "component") for k in range(1, LEADERS)]
+    orders = [F.struct(-F.col("weight") if not round_no else F.xxhash64("id", F.lit(-round_no)), *MEMBER)]
+    orders += [F.struct(F.xxhash64("id", F.lit(round_no * LEADERS + k)), *MEMBER) for k in range(1, LEADERS)]
     leaders = posts.groupBy("value").agg(*[F.min(x).alias(f"leader{k}") for k, x in enumerate(orders)])
-    each = F.explode(F.array(*[F.struct(*[F.col(f"leader{k}")[c].alias(c) for c in ("id", "n_shingles", "component")]) for k in range(LEADERS)]))
+    each = F.explode(F.array(*[F.struct(*[F.col(f"leader{k}")[c].alias(c) for c in MEMBER]) for k in range(LEADERS)]))
     to = leaders.select("value", each.alias("leader"))
-    return (
+    met = (
         posts.join(to, "value")
-        .where((F.col("component") != F.col("leader.component")) & _similar_size(F.col("n_shingles"), F.col("leader.n_shingles")))
-        .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"))
-        .distinct()
+        .where((F.col("component") != F.col("leader.component")) & _can_link("", "leader."))
+        .groupBy("id", F.col("leader.id").alias("leader"))
+        .agg(F.count("*").alias("n"))
     )
+    nearest = F.slice(F.sort_array(F.collect_list(F.struct("n", "leader")), asc=False), 1, LEADERS)
+    chosen = met.groupBy("id").agg(nearest.alias("leaders")).select("id", F.explode("leaders.leader").alias("leader"))
+    return chosen.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
 
 
 def _other_pairs(posts: DataFrame, lists: DataFrame) -> DataFrame:
@@ -159,11 +188,11 @@ def _other_pairs(posts: DataFrame, lists: DataFrame) -> DataFrame:
     so the largest component is never joined with itself.
     """
     main = posts.join(lists.select("value", "main"), "value")
-    x = main.where("component != main").select("value", *[F.col(c).alias(f"x_{c}") for c in ("id", "n_shingles", "component")])
+    x = main.where("component != main").select("value", *[F.col(c).alias(f"x_{c}") for c in MEMBER])
     once = (F.col("component") == F.col("main")) | (F.col("x_id") < F.col("id"))
     return (
         x.join(main, "value")
-        .where((F.col("x_component") != F.col("component")) & once & _similar_size(F.col("x_n_shingles"), F.col("n_shingles")))
+        .where((F.col("x_component") != F.col("component")) & once & _can_link("x_", ""))
         .select(F.least("x_id", "id").alias("a"), F.greatest("x_id", "id").alias("b"))
         .distinct()
     )
@@ -252,36 +281,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         docs.select(F.col("doc_id").alias("id"), "text").join(members, "id", "left_semi").dropDuplicates(["id"])
     )
 
+    posts = materialize(with_shared(posts, texts))
+
     links: list[DataFrame] = []
     linked = members.limit(0).select("id", F.col("id").alias("component"))
-    n_posts, n_links, round_no = posts.count(), 0, 0
-    while n_posts:
+    round_no, in_full = 0, False
+    while not in_full:
         labelled = posts.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
         by_component = labelled.groupBy("value", "component").agg(F.count("*").alias("n"))
-        lists = by_component.groupBy("value").agg(
-            F.max_by("component", F.struct("n", "component")).alias("main"),
-            F.sum("n").alias("n"),
-            F.sum(F.col("n") * F.col("n")).alias("within"),
-            F.count("*").alias("components"),
-        )
-        open_lists = materialize(lists.where("components > 1"))
-        left = open_lists.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()[0] or 0
-        if not left:
-            break
-        labelled = labelled.join(open_lists.select("value"), "value", "left_semi")
-        in_full = left <= FEW_PAIRS * n_posts
-        pairs = _other_pairs(labelled, open_lists) if in_full else _leader_pairs(labelled, round_no)
-        links.append(materialize(_confirmed(pairs, signature_of, texts)))
-        found = links[-1].count()
-        n_links += found
-        if found:
-            linked = components(reduce(DataFrame.union, links))
+        lists = by_component.groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components"))
+        lists = materialize(lists.where("components > 1").select("value", "main"))
+        labelled = labelled.join(lists.select("value"), "value", "left_semi")
+        pairs = materialize(_leader_pairs(labelled, round_no))
+        confirmed = materialize(_confirmed(pairs, signature_of, texts))
+        found = confirmed.count()
+        in_full = found < WORTHWHILE * pairs.count() or not found
+        links.append(confirmed)
         if in_full:
-            break
-        if not found:  # leaders no longer help: the rest is compared in full
-            links.append(materialize(_confirmed(_other_pairs(labelled, open_lists), signature_of, texts)))
-            linked = components(reduce(DataFrame.union, links))
-            break
+            links.append(materialize(_confirmed(_other_pairs(labelled, lists), signature_of, texts)))
+        linked = components(reduce(DataFrame.union, links))
         round_no += 1
 
     of_class = classes.join(linked, "id", "left").select("words_key", F.coalesce("component", "id").alias("component_id"))
