@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 
 def draw(parts: list[Column], field: str) -> Column:
-    """A 64-bit hash of the key columns and the field name."""
-    return F.xxhash64(*parts, F.lit(field))
+    """A 64-bit hash of the field name and the key columns.
+
+    The name comes first, so two fields of a row do not share the state left by the key.
+    """
+    return F.xxhash64(F.lit(field), *parts)
 
 
 def uniform_int(parts: list[Column], field: str, low: int, high: int) -> Column:

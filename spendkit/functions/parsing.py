@@ -15,28 +15,37 @@ from spendkit.schema import AMOUNT_TYPE, NA_TOKENS
 # One CSV field and the comma after it (a comma is appended to the line, so every
 # field has one): a double-quoted field with doubled quotes inside, or else any
 # run of characters up to the next comma.  Each match consumes its comma, so an
-# empty field never produces a zero-length match.
-_CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
+# empty field never produces a zero-length match.  The quantifiers are possessive,
+# so a field of any length is read without recursion.
+_CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*),'
 
 # English month abbreviations, January to December.
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 _MON = "(" + "|".join(MONTH_ABBREVIATIONS) + ")"
 
 # A canonical id: lower-case hex in the 8-4-4-4-12 form.
-_UUID_CANONICAL = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+_UUID_CANONICAL = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 # The common timestamp spelling, read directly by the cast.
-_TS_PLAIN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+_TS_PLAIN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 
 # Accepted timestamp spellings.
-_TS_ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?$"
-_TS_SLASH_DMY = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
-_TS_SLASH_AMPM = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:\d{2})? (AM|PM)$"
-_TS_YMD_SLASH = r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
-_TS_COMPACT = r"^(\d{4})(\d{2})(\d{2})$"
-_TS_MON_D_Y = r"^" + _MON + r" (\d{1,2}), (\d{4})$"
-_TS_D_MON_Y = r"^(\d{1,2}) " + _MON + r" (\d{4})$"
+_TS_ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?\z"
+_TS_SLASH_DMY = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?\z"
+_TS_SLASH_AMPM = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:\d{2})? (AM|PM)\z"
+_TS_YMD_SLASH = r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{2})(?::(\d{2}))?\z"
+_TS_COMPACT = r"^(\d{4})(\d{2})(\d{2})\z"
+_TS_MON_D_Y = r"^" + _MON + r" (\d{1,2}), (\d{4})\z"
+_TS_D_MON_Y = r"^(\d{1,2}) " + _MON + r" (\d{4})\z"
 
 
+# A decimal number, with an exponent or without; casts alone would also accept padding by tabs and line ends.
+_NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
+
+
+def _number(text: Column) -> Column:
+    t = F.trim(text)
+    return F.when(t.rlike(_NUMBER), t)
+
 
 def csv_fields(line: Column) -> Column:
     """Split one CSV line into its fields, removing enclosing quotes.
@@ -111,7 +120,7 @@ def _parse_uuid_general(t: Column) -> Column:
 
 def parse_int(text: Column) -> Column:
     """A decimal number rounded half away from zero to a 32-bit int, else NULL."""
-    return F.trim(text).try_cast("decimal(38,0)").try_cast("int")
+    return _number(text).try_cast("decimal(38,0)").try_cast("int")
 
 
 def parse_amount(text: Column) -> Column:
@@ -120,7 +129,7 @@ def parse_amount(text: Column) -> Column:
     Signs and exponents are accepted (``1e2`` is 100.00); currency symbols,
     thousands separators and absolute values of 100,000,000 or more are not.
     """
-    return F.trim(text).try_cast(AMOUNT_TYPE)
+    return _number(text).try_cast(AMOUNT_TYPE)
 
 
 def _ts(text: Column) -> Column:
@@ -148,8 +157,8 @@ def parse_timestamp(text: Column) -> Column:
     t = text
 
     # ISO family: the cast reads the local time; an offset is then subtracted.
-    local = _ts(F.regexp_replace(t, r"(Z|[+-]\d{2}:\d{2})$", ""))
-    has_offset = t.rlike(r"[+-]\d{2}:\d{2}$")
+    local = _ts(F.regexp_replace(t, r"(Z|[+-]\d{2}:\d{2})\z", ""))
+    has_offset = t.rlike(r"[+-]\d{2}:\d{2}\z")
     sign = F.when(F.substring(t, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     off_h, off_m = F.substring(t, -5, 2).cast("int"), F.substring(t, -2, 2).cast("int")
     iso = F.when(~has_offset, local).when(

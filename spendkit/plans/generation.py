@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendkit.operators import synthetic
-from spendkit.plans.ingest import ingest_folder, write_csv
+from spendkit.plans.ingest import ingest_folder, timestamp_text, write_csv
 from spendkit.schema import PAYMENTS_COLUMNS
 from spendkit.sources.store import append_batch, payments_with_store
 from spendkit.sources.tables import read_payments, read_table
@@ -64,7 +64,7 @@ def stress_ingest(spark: SparkSession, runs: DataFrame, base: DataFrame, run_dir
             "transaction_id",
             F.col("user_id").cast("string").alias("user_id"),
             F.col("product_id").cast("string").alias("product_id"),
-            F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("timestamp"),
+            timestamp_text("timestamp").alias("timestamp"),
             F.col("transaction_amount").cast("string").alias("transaction_amount"),
         )
         .write.mode("error")

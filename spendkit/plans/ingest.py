@@ -9,7 +9,7 @@ payments table as one all-or-nothing batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendkit.operators import uploads
@@ -144,13 +144,19 @@ def append_payments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payments_with_store(base, spark, table_path)
 
 
+def timestamp_text(column: str) -> Column:
+    """A wall-clock time with six digits of a second, the same in every session time zone."""
+    text = F.to_csv(F.struct(column), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.when(F.col(column).isNotNull(), text)
+
+
 def export_lines(payments: DataFrame) -> DataFrame:
     """Each payment as one CSV line: fields in storage order, no quotes, NULL as an empty field."""
     fields = [
         F.col("transaction_id"),
         F.col("user_id").cast("string"),
         F.col("product_id").cast("string"),
-        F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss.SSSSSS"),
+        timestamp_text("timestamp"),
         F.col("transaction_amount").cast("string"),
     ]
     return payments.select("transaction_id", F.concat_ws(",", *[F.coalesce(f, F.lit("")) for f in fields]).alias("line"))
@@ -162,7 +168,7 @@ def write_csv(payments: DataFrame, folder: str) -> None:
         "transaction_id",
         F.col("user_id").cast("string").alias("user_id"),
         F.col("product_id").cast("string").alias("product_id"),
-        F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("timestamp"),
+        timestamp_text("timestamp").alias("timestamp"),
         F.col("transaction_amount").cast("string").alias("transaction_amount"),
     ).write.mode("error").option("header", True).option("quoteAll", False).csv(folder)
 

@@ -26,12 +26,12 @@ def landed_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .load(folder)
-        .select("path", "modificationTime")
+        .select("path", "modificationTime", F.col("_metadata.file_path").alias("file_path"))
     )
     # Written once: one row per file.  Spark then sizes joins against the listing by its
     # real size rather than by the files' contents.
     return materialize(listing.select(
-        F.col("path").alias("file_path"),
+        "file_path",  # spelled as for the lines below, whatever the name holds
         F.element_at(F.split(F.col("path"), "/"), -1).alias("original_name"),
         F.lit("upload").alias("source"),
         F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),

@@ -22,24 +22,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def as_payments(df: DataFrame) -> DataFrame:
-    """Normalise a transactions frame to the stored column types.
-
-    Accepts ``long`` user ids or zoned timestamps from other sources; keeps
-    a ``txn_month`` storage column when present so month pruning still works.
-    """
-    cols = [
-        F.col("transaction_id").cast("string").alias("transaction_id"),
-        F.col("user_id").cast("int").alias("user_id"),
-        F.col("product_id").cast("int").alias("product_id"),
-        F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
-        F.col("transaction_amount").cast(AMOUNT_TYPE).alias("transaction_amount"),
-    ]
-    if "txn_month" in df.columns:
-        cols.append(F.col("txn_month"))
-    return df.select(*cols)
-
-
 def read_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored payments table of a tables folder."""
     return read_table(spark, tables_dir, "payments").select(*PAYMENTS_COLUMNS)

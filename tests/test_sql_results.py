@@ -14,8 +14,6 @@ TABLES = ["payments", "upload_files", "upload_lines", "api_requests", "gen_runs"
 JOBS = {
     "user_summary": analytics.user_summary_job,
     "risk_profile": analytics.risk_profile_job,
-    "spend_trend": analytics.spend_trend_job,
-    "chart_series": analytics.chart_series_job,
     "user_aggregates": analytics.user_aggregates_job,
     "spend_rank": analytics.spend_rank_job,
     "volatility": analytics.volatility_job,
@@ -24,14 +22,11 @@ JOBS = {
     "activity_span": analytics.activity_span_job,
     "daily_totals": analytics.daily_totals_job,
     "calendar_days": analytics.calendar_days_job,
-    "fill_days": analytics.fill_days_job,
     "top_whales": analytics.top_whales_job,
     "risk_flags": analytics.risk_flags_job,
     "simultaneous_transactions": analytics.simultaneous_transactions_job,
     "summary_requests": analytics.summary_requests_job,
     "risk_requests": analytics.risk_requests_job,
-    "trend_requests": analytics.trend_requests_job,
-    "risk_report": analytics.risk_report_job,
     "upload_acceptance": ingest.upload_acceptance_job,
     "export_csv": ingest.export_csv_job,
 }
