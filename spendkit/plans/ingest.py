@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendkit.operators import uploads
+from spendkit.operators.summary import user_summary
 from spendkit.schema import PAYMENTS_COLUMNS
 from spendkit.sources.landing import landed_files, landed_lines
-from spendkit.sources.store import append_batch, payments_with_store
+from spendkit.sources.store import append_batch, payments_with_store, read_store
 from spendkit.sources.tables import read_payments, read_table
 from spendkit.workspace import materialize, new_run_dir
 
@@ -144,6 +145,23 @@ def append_payments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payments_with_store(base, spark, table_path)
 
 
+def user_summary_month_pruned_job(
+    spark: SparkSession, tables_dir: str, start_date: str = "2025-01-15", end_date: str = "2025-04-10"
+) -> DataFrame:
+    """Spending summary of each user from the month-partitioned store, reading only the months of the date range.
+
+    The store holds the payments table and what the CSV load adds to it.
+    ``months_read`` lists the first days of the months that are read.
+    """
+    run_dir = new_run_dir(spark, "summary")
+    table_path = f"{run_dir}/payments"
+    append_batch(spark, read_payments(spark, tables_dir), table_path, key="payments")
+    ingest_files(spark, *_landing(spark, tables_dir), read_store(spark, table_path), table_path, run_dir)
+    first, last = F.lit(start_date).cast("date"), F.lit(end_date).cast("date")
+    months = F.sequence(F.trunc(first, "month"), last, F.expr("interval 1 month"))
+    return user_summary(read_store(spark, table_path), start_date, end_date).withColumn("months_read", months)
+
+
 def timestamp_text(column: str) -> Column:
     """A wall-clock time with six digits of a second, the same in every session time zone."""
     text = F.to_csv(F.struct(column), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
