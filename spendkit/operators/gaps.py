@@ -4,16 +4,10 @@ A window partitioned by user alone sends all of one user's rows to one task;
 an automated account with a large share of the table would stall the job.
 Gaps are therefore found in two levels:
 
-1. inside each time bucket of a user: a window ordered by time.  A bucket is
-   one calendar day, or one minute for users with more than
-   ``HOT_USER_ROWS`` rows, so no group is larger than one user's activity on
-   one day (one minute for the heaviest users);
-2. across buckets: per bucket only the first and last instants are kept, and
-   a window over that user's buckets links each to the previous one.  This
-   level has at most one row per active day (minute for the heaviest users).
-
-The heavy users are found from per-user row counts; there are at most
-``total rows / HOT_USER_ROWS`` of them, so their ids are broadcast.
+1. inside each hour of a user: a window ordered by time, so no group is larger
+   than one user's activity in one hour;
+2. across hours: per hour only the first and last instants are kept, and a
+   window over that user's hours links each to the previous one.
 """
 
 from __future__ import annotations
@@ -24,8 +18,6 @@ from pyspark.sql import functions as F
 from spendkit.schema import MICROS_PER_MINUTE
 
 TS = "timestamp"
-# Users with more rows than this get minute buckets instead of day buckets.
-HOT_USER_ROWS = 2_000_000
 
 
 def micros_between(earlier: Column, later: Column) -> Column:
@@ -33,48 +25,29 @@ def micros_between(earlier: Column, later: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", earlier, later)
 
 
-def hot_users(user_rows: DataFrame, threshold: int = HOT_USER_ROWS) -> DataFrame:
-    """Users whose row count (column ``n_rows``) exceeds ``threshold``: at most total / threshold of them."""
-    return user_rows.where((F.col("n_rows") > threshold) & F.col("user_id").isNotNull()).select("user_id")
-
-
-def user_row_counts(tx: DataFrame) -> DataFrame:
-    return tx.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows"))
-
-
-def _bucketed(tx: DataFrame, extra: list[str], hot: DataFrame | None, threshold: int) -> DataFrame:
-    """Dated rows of known users with their day and time bucket (0, or minute of day for heavy users)."""
-    dated = tx.where(F.col("user_id").isNotNull() & F.col(TS).isNotNull()).select("user_id", TS, *extra)
-    if hot is None:
-        hot = hot_users(user_row_counts(tx), threshold)
-    flagged = dated.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "user_id", "left")
-    minute_of_day = F.hour(TS) * 60 + F.minute(TS)
-    return flagged.select(
-        "user_id",
-        TS,
-        *extra,
-        F.to_date(TS).alias("_day"),
-        F.when(F.col("_hot"), minute_of_day).otherwise(F.lit(0)).alias("_sub"),
-    )
+def _bucketed(tx: DataFrame, *extra: str) -> DataFrame:
+    """Dated rows of known users with their day and hour."""
+    dated = tx.where(F.col("user_id").isNotNull() & F.col(TS).isNotNull())
+    return dated.select("user_id", TS, *extra, F.to_date(TS).alias("_day"), F.hour(TS).alias("_hour"))
 
 
-_BUCKET = ["user_id", "_day", "_sub"]
+_BUCKET = ["user_id", "_day", "_hour"]
 
 
 def _linked(buckets: DataFrame) -> DataFrame:
     """Add ``_prev_last``: the last instant of the user's previous non-empty bucket."""
-    order = Window.partitionBy("user_id").orderBy("_day", "_sub")
+    order = Window.partitionBy("user_id").orderBy("_day", "_hour")
     return buckets.withColumn("_prev_last", F.lag("_last").over(order))
 
 
-def transaction_gaps(tx: DataFrame, hot: DataFrame | None = None, threshold: int = HOT_USER_ROWS) -> DataFrame:
+def transaction_gaps(tx: DataFrame) -> DataFrame:
     """Every dated transaction of a known user with minutes since that user's previous one.
 
     ``gap_mins`` is exact to the microsecond and NULL for a user's first row.
     Among rows at the same instant one carries the gap from the earlier
     instant and the others get 0.
     """
-    rows = _bucketed(tx, ["transaction_id"], hot, threshold)
+    rows = _bucketed(tx, "transaction_id")
     in_bucket = rows.withColumn(
         "_prev", F.lag(TS).over(Window.partitionBy(*_BUCKET).orderBy(TS, "transaction_id"))
     )
@@ -89,9 +62,12 @@ def transaction_gaps(tx: DataFrame, hot: DataFrame | None = None, threshold: int
     )
 
 
-def shortest_gaps(tx: DataFrame, hot: DataFrame | None = None, threshold: int = HOT_USER_ROWS) -> DataFrame:
-    """Per user with dated rows: the smallest gap in microseconds (NULL with fewer than two)."""
-    rows = _bucketed(tx, [], hot, threshold)
+def shortest_gaps(tx: DataFrame, monthly: bool = False) -> DataFrame:
+    """Per user with dated rows: the smallest gap in microseconds (NULL with fewer than two).
+
+    With ``monthly``, per user and ``month``: the smallest gap that ends in that month.
+    """
+    rows = _bucketed(tx)
     in_bucket = rows.withColumn(
         "_gap", micros_between(F.lag(TS).over(Window.partitionBy(*_BUCKET).orderBy(TS)), F.col(TS))
     )
@@ -99,17 +75,18 @@ def shortest_gaps(tx: DataFrame, hot: DataFrame | None = None, threshold: int =
         F.min("_gap").alias("_min_in"), F.min(TS).alias("_first"), F.max(TS).alias("_last")
     )
     linked = _linked(per_bucket).withColumn("_cross", micros_between(F.col("_prev_last"), F.col("_first")))
-    return linked.groupBy("user_id").agg(F.least(F.min("_min_in"), F.min("_cross")).alias("shortest_gap_us"))
+    keys = ["user_id", F.trunc("_day", "month").alias("month")] if monthly else ["user_id"]
+    return linked.groupBy(*keys).agg(F.least(F.min("_min_in"), F.min("_cross")).alias("shortest_gap_us"))
 
 
-def velocity(tx: DataFrame, threshold: int = HOT_USER_ROWS) -> DataFrame:
+def velocity(tx: DataFrame) -> DataFrame:
     """Per non-NULL user: the true shortest gap in minutes (0 for simultaneous rows) and largest amount."""
     stats = (
         tx.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.max("transaction_amount").cast("double").alias("max_amount"), F.count(F.lit(1)).alias("n_rows"))
+        .agg(F.max("transaction_amount").cast("double").alias("max_amount"))
     )
-    gaps = shortest_gaps(tx, hot_users(stats, threshold))
+    gaps = shortest_gaps(tx)
     return stats.join(gaps, "user_id", "left").select(
         "user_id",
         (F.col("shortest_gap_us") / F.lit(float(MICROS_PER_MINUTE))).alias("shortest_gap_mins"),

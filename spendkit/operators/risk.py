@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendkit.operators.aggregates import exact_mean, volatility_expr
-from spendkit.operators.gaps import hot_users, shortest_gaps
+from spendkit.operators.gaps import shortest_gaps
 from spendkit.operators.ranking import dense_rank_desc_nulls_first
 from spendkit.schema import RISK_ANALYSIS_NOTE, TOTAL_TYPE
 from spendkit.workspace import materialize
@@ -39,19 +39,30 @@ def rounded_gap_minutes(gap_us: Column) -> Column:
     return F.when(hundredths != 0, hundredths / F.lit(100.0))
 
 
+def profile_metrics() -> list[Column]:
+    """The metrics of a profile but its rank, from a user's total, count, spread, largest amount and shortest gap."""
+    return [
+        volatility_expr(F.coalesce(F.col("_sd"), F.lit(0.0)), exact_mean(F.col("_total"), F.col("_n"))).alias(
+            "spending_volatility_index"
+        ),
+        F.col("_total").cast("double").alias("total_lifetime_spend"),
+        F.col("_max").cast("double").alias("max_single_transaction_spike"),
+        rounded_gap_minutes(F.col("shortest_gap_us")).alias("shortest_time_between_transactions_mins"),
+    ]
+
+
 def risk_profile(tx: DataFrame, user_id: int | None = None) -> DataFrame:
     """Per non-NULL user: global spend rank, volatility, lifetime total, largest amount, shortest gap.
 
     With ``user_id``, only that user's row is returned; the rank stays global.
     """
-    # One row per user, read by the rank (twice) and for the heavy-user list: write it once.
+    # One row per user, which the rank reads twice: write it once.
     stats = materialize(
         tx.groupBy("user_id").agg(
             F.sum(AMT).cast(TOTAL_TYPE).alias("_total"),
             F.count(AMT).alias("_n"),
             F.stddev_pop(AMT).alias("_sd"),
             F.max(AMT).alias("_max"),
-            F.count(F.lit(1)).alias("n_rows"),
         )
     )
     ranked = dense_rank_desc_nulls_first(stats, "_total", "global_whale_rank").where(
@@ -60,17 +71,8 @@ def risk_profile(tx: DataFrame, user_id: int | None = None) -> DataFrame:
     if user_id is not None:
         ranked = ranked.where(F.col("user_id") == F.lit(user_id))
         tx = tx.where(F.col("user_id") == F.lit(user_id))
-    gaps = shortest_gaps(tx, hot_users(stats))
-    return ranked.join(gaps, "user_id", "left").select(
-        "user_id",
-        "global_whale_rank",
-        volatility_expr(F.coalesce(F.col("_sd"), F.lit(0.0)), exact_mean(F.col("_total"), F.col("_n"))).alias(
-            "spending_volatility_index"
-        ),
-        F.col("_total").cast("double").alias("total_lifetime_spend"),
-        F.col("_max").cast("double").alias("max_single_transaction_spike"),
-        rounded_gap_minutes(F.col("shortest_gap_us")).alias("shortest_time_between_transactions_mins"),
-    )
+    gaps = shortest_gaps(tx)
+    return ranked.join(gaps, "user_id", "left").select("user_id", "global_whale_rank", *profile_metrics())
 
 
 def risk_report(profile: DataFrame) -> DataFrame:
@@ -100,10 +102,9 @@ def risk_flags(tx: DataFrame, gap_threshold: float = 1.0, volatility_threshold:
             F.sum(AMT).alias("_sum"),
             F.count(AMT).alias("_n"),
             F.stddev_pop(AMT).alias("_sd"),
-            F.count(F.lit(1)).alias("n_rows"),
         )
     )
-    gaps = shortest_gaps(tx, hot_users(stats))
+    gaps = shortest_gaps(tx)
     v = stats.join(gaps, "user_id", "left").select(
         "user_id",
         (F.col("shortest_gap_us") / F.lit(60_000_000.0)).alias("shortest_gap_mins"),

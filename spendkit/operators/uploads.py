@@ -214,6 +214,40 @@ def validate_upload_files(files: DataFrame, lines: DataFrame, parsed: DataFrame
     )
 
 
+def upload_error_report(files: DataFrame, lines: DataFrame, status: DataFrame) -> DataFrame:
+    """Every fault that keeps an accepted file from loading: file_path, line_no, reason, field, value.
+
+    Faults of a header are on line 0, and its data lines are then not judged.
+    ``value`` is the whole text of a field that does not parse.
+    """
+
+    def fault(reason: str, field: Column, value: Column) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), field.cast("string").alias("field"), value.cast("string").alias("value"))
+
+    none = F.lit(None)
+    bad_header = status.where(F.col("status").isin(STATUS_MISSING_COLUMNS, STATUS_EXTRA_COLUMNS))
+    names = F.concat(
+        F.transform("missing", lambda c: fault("missing_column", c, none)),
+        F.transform("extra", lambda c: fault("extra_column", c, none)),
+    )
+    in_header = (
+        missing_columns_check(files, lines)
+        .join(bad_header, "file_path", "left_semi")
+        .select("file_path", F.lit(0).alias("line_no"), F.explode(names).alias("_fault"))
+    )
+
+    bad_lines = status.where(F.col("status").isin(STATUS_RAGGED, STATUS_BAD_VALUES))
+    read = read_csv_by_header(files, lines, keep_order=True).join(bad_lines, "file_path", "left_semi")
+    typed = coerce_fields(read.select("*", *[F.col(c).alias(f"_text_{c}") for c in REQUIRED_COLUMNS]))
+    found = [F.when(F.col("n_fields") > F.col("_width"), fault("too_many_fields", none, none))]
+    for c in REQUIRED_COLUMNS:
+        text = F.col(f"_text_{c}")
+        unparsed = F.col(c).isNull() if c == "transaction_id" else F.col(c).isNull() & clean_field(text).isNotNull()
+        found.append(F.when(unparsed, fault("bad_value", F.lit(c), text)))
+    in_lines = typed.select("file_path", "line_no", F.explode(F.array_compact(F.array(*found))).alias("_fault"))
+    return in_header.union(in_lines).select("file_path", "line_no", "_fault.*")
+
+
 def loadable_rows(
     files: DataFrame, lines: DataFrame, parsed: DataFrame | None = None, status: DataFrame | None = None
 ) -> DataFrame:

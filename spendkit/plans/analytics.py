@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendkit.operators import aggregates, gaps, requests, risk, summary, trend
+from spendkit.operators import aggregates, gaps, history, requests, risk, summary, trend
 from spendkit.sources.tables import read_payments, read_table
 from spendkit.workspace import materialize, new_run_dir
 
@@ -31,6 +31,10 @@ def volatility_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.volatility(read_payments(spark, tables_dir))
 
 
+def risk_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.risk_history(read_payments(spark, tables_dir))
+
+
 def top_whales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.top_whales(read_payments(spark, tables_dir))
 

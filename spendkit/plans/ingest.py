@@ -50,7 +50,14 @@ def canonical_transaction_ids_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def validate_upload_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.validate_upload_files(*_landing(spark, tables_dir))
+    """Status of every landed file.  Lines are written before they are grouped, so a huge file's join can be split."""
+    files, lines = _landing(spark, tables_dir)
+    return uploads.validate_upload_files(files, lines, materialize(uploads.parse_lines(files, lines)))
+
+
+def upload_error_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fault that keeps a landed file from loading, for its uploader to mend."""
+    return uploads.upload_error_report(*_landing(spark, tables_dir), materialize(validate_upload_files_job(spark, tables_dir)))
 
 
 def _loadable(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

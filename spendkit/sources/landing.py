@@ -39,7 +39,7 @@ def landed_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame
     ))
 
 
-def landed_lines(spark: SparkSession, folder: str, glob: str = "*", broadcast_splits: int = 1_000_000) -> DataFrame:
+def landed_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Every line of the files under ``folder`` with its exact 0-based line number."""
     raw = (
         spark.read.option("recursiveFileLookup", "true")
@@ -62,11 +62,8 @@ def landed_lines(spark: SparkSession, folder: str, glob: str = "*", broadcast_sp
             F.lit(0),
         ),
     ).select("file_path", "_block", "_first_pos", "_offset")
-    # One row per input split.  Written once and counted: when the count is within
-    # ``broadcast_splits`` it is broadcast, and the lines are numbered without a shuffle.
+    # One row per input split, written so that Spark knows its size when it plans the join.
     offsets = materialize(offsets)
-    if offsets.count() <= broadcast_splits:
-        offsets = F.broadcast(offsets)
     numbered = raw.join(offsets, ["file_path", "_block"])
     return numbered.select(
         "file_path",

@@ -225,19 +225,10 @@ def test_required_columns_error():
     require_columns(["transaction_amount", "timestamp", "product_id", "user_id", "transaction_id"])
 
 
-def test_minute_buckets_for_heavy_users_give_the_same_gaps(edge, spark):
-    from spendkit.operators.gaps import hot_users, shortest_gaps, transaction_gaps, user_row_counts
-
-    heavy = payments(
-        spark,
-        [(9, 1, f"2025-01-0{d} {h:02d}:{m:02d}:{s:02d}", "1") for d in (1, 2) for h in (0, 13, 23) for m in (0, 59) for s in (0, 30)],
-    )
-    tx = edge.unionByName(heavy)
-    all_hot = hot_users(user_row_counts(tx), threshold=0)
-    none_hot = hot_users(user_row_counts(tx), threshold=10**9)
-    assert sorted(map(tuple, shortest_gaps(tx, all_hot).collect()), key=repr) == sorted(
-        map(tuple, shortest_gaps(tx, none_hot).collect()), key=repr
-    )
-    a = {r.transaction_id: r.gap_mins for r in transaction_gaps(tx, all_hot).collect()}
-    b = {r.transaction_id: r.gap_mins for r in transaction_gaps(tx, none_hot).collect()}
-    assert a == b
+def test_gaps_across_hours_equal_a_walk_through_the_times(spark):
+    times = [f"2025-01-0{d} {h:02d}:{m:02d}:{s:02d}" for d in (1, 2) for h in (0, 13, 23) for m in (0, 59) for s in (0, 30)]
+    tx = payments(spark, [(9, 1, t, "1") for t in reversed(times)])
+    walked = [dt.datetime.fromisoformat(t) for t in times]
+    expected = {b: (b - a).total_seconds() / 60 for a, b in zip(walked, walked[1:])} | {walked[0]: None}
+    assert {r.timestamp: r.gap_mins for r in gaps.transaction_gaps(tx).collect()} == expected
+    assert [tuple(r) for r in gaps.shortest_gaps(tx).collect()] == [(9, 30_000_000)]
