@@ -21,7 +21,8 @@ How the links are found:
 5.  Every list first proposes a few leaders, to which its members are compared.
     Members of one component need no further comparison, so a group of
     thousands of near copies costs a few comparisons each.  When leaders find
-    little more, all pairs left between different components are compared.
+    little more, all pairs left between different components are compared, but
+    for those whose parity sketches show too many differing shingles.
 6.  Every candidate is confirmed on the full sets of shingles.
 
 Defined cases: text without words, or null, is linked with nothing; rows that
@@ -49,6 +50,7 @@ LEADERS = 4
 #: Leaders are drawn anew while at least this share of the comparisons finds a link.
 WORTHWHILE = 0.05
 MEMBER = ("id", "n_shingles", "n_shared", "component")
+SKETCH_BITS = 1024
 #: Words hashed at a time.
 BLOCK_WORDS = 400_000
 
@@ -157,6 +159,31 @@ def with_shared(posts: DataFrame, texts: DataFrame) -> DataFrame:
     return posts.join(own, "id", "left").withColumn("n_shared", shared).drop("n_own").where(100 * F.col("n_shared") >= MIN_SIMILARITY * F.col("n_shingles"))
 
 
+def parity_sketches(texts: DataFrame) -> DataFrame:
+    """(id, sketch): for each of ``SKETCH_BITS`` ranges of hashes, whether an odd number of a text's shingles falls in it.
+
+    Each shingle that only one of two texts has changes one bit, so the bits in
+    which their sketches differ never outnumber the shingles in which they differ.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text in batch.column("text"):
+                hashes = np.unique(shingle_hashes([lower_words(text.as_py())])[0])
+                odd = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) % 2
+                rows.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(rows, pa.list_(pa.int64()))], names=["id", "sketch"])
+
+    return texts.select("id", "text").mapInArrow(sketch, f"id {texts.schema['id'].dataType.simpleString()}, sketch array<long>")
+
+
+def _few_differences(x: str, y: str) -> Column:
+    """Whether two classes' sketches differ in so few bits that their sets could be similar enough."""
+    bits = [F.bit_count(F.col(f"{x}sketch")[k].bitwiseXOR(F.col(f"{y}sketch")[k])) for k in range(SKETCH_BITS // 64)]
+    return (100 + MIN_SIMILARITY) * reduce(Column.__add__, bits) <= (100 - MIN_SIMILARITY) * (F.col(f"{x}n_shingles") + F.col(f"{y}n_shingles"))
+
+
 def _leader_pairs(posts: DataFrame, round_no: int) -> DataFrame:
     """Pairs of a class with the leaders of its lists.
 
@@ -181,18 +208,18 @@ def _leader_pairs(posts: DataFrame, round_no: int) -> DataFrame:
     return chosen.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
 
 
-def _other_pairs(posts: DataFrame, lists: DataFrame) -> DataFrame:
-    """All pairs of classes that share a list but not a component.
+def _other_pairs(posts: DataFrame, lists: DataFrame, sketches: DataFrame) -> DataFrame:
+    """All pairs of classes that share a list but not a component, and whose sketches allow a link.
 
     Members outside a list's largest component are compared with all members,
     so the largest component is never joined with itself.
     """
-    main = posts.join(lists.select("value", "main"), "value")
-    x = main.where("component != main").select("value", *[F.col(c).alias(f"x_{c}") for c in MEMBER])
+    main = posts.join(lists.select("value", "main"), "value").join(sketches, "id")
+    x = main.where("component != main").select("value", *[F.col(c).alias(f"x_{c}") for c in (*MEMBER, "sketch")])
     once = (F.col("component") == F.col("main")) | (F.col("x_id") < F.col("id"))
     return (
         x.join(main, "value")
-        .where((F.col("x_component") != F.col("component")) & once & _can_link("x_", ""))
+        .where((F.col("x_component") != F.col("component")) & once & _can_link("x_", "") & _few_differences("x_", ""))
         .select(F.least("x_id", "id").alias("a"), F.greatest("x_id", "id").alias("b"))
         .distinct()
     )
@@ -298,7 +325,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         in_full = found < WORTHWHILE * pairs.count() or not found
         links.append(confirmed)
         if in_full:
-            links.append(materialize(_confirmed(_other_pairs(labelled, lists), signature_of, texts)))
+            links.append(materialize(_confirmed(_other_pairs(labelled, lists, parity_sketches(texts)), signature_of, texts)))
         linked = components(reduce(DataFrame.union, links))
         round_no += 1
 
