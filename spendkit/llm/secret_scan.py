@@ -10,9 +10,10 @@ spread for random strings and low for names, paths and words.
 
 Short strings carry little evidence, so the limit is set for each encoding and
 range of lengths from all documents together: p-values in the upper half tell
-how many strings are random, whatever exceeds that number further down is not,
-and the limit is the lowest that keeps the share of false finds below
-``FALSE_SHARE``.
+how many strings are random, and whatever exceeds that number further down is
+not.  The limit is ``LEAST_P``, and higher only where more than ``FALSE_SHARE``
+of the finds are surely false, beyond what chance explains.  A string that is
+alone in its class is so judged by ``LEAST_P``.
 
 Defined cases: a null text is empty and has no secrets; strings that overlap a
 pattern's match are not reported again; rows are scanned one by one, so
@@ -59,8 +60,11 @@ ENCODINGS = {
 }
 _TABLES = {name: ({c: i for i, c in enumerate(a)}, [re.compile(x) for x in needs]) for name, (a, needs) in ENCODINGS.items()}
 
-P_BINS = 20
+P_BINS = 100
+LEAST_P = 1 / P_BINS
 FALSE_SHARE = 0.05
+#: Standard deviations that chance may explain.
+CHANCE = 3
 MASK = "[secret]"
 
 
@@ -139,18 +143,21 @@ def _scanned(docs: DataFrame) -> DataFrame:
 
 
 def limits(histogram: dict[str, list[int]], false_share: float = FALSE_SHARE) -> dict[str, float]:
-    """The least accepted p-value of each class, from its counts of candidates by p-value."""
+    """The least accepted p-value of each class, from its counts of candidates in ``P_BINS`` ranges of p-values.
+
+    It is at most 0.5, and 0 only where the candidates are surely random.
+    """
     out = {}
     for cls, counts in histogram.items():
-        upper = counts[len(counts) // 2 :]
-        random_each = sum(upper) / len(upper)
-        taken = false = 0.0
-        out[cls] = 2.0  # accepts none
-        for b in range(len(counts) - 1, -1, -1):
-            taken += counts[b]
-            false += max(0.0, counts[b] - random_each) if b < len(counts) // 2 else 0.0
-            if taken and false <= false_share * taken:
-                out[cls] = b / len(counts)
+        upper = sum(counts[P_BINS // 2 :])
+        for b in range(P_BINS // 2 + 1):
+            taken = sum(counts[b:])
+            below = 1 - 2 * b / P_BINS  # random strings between the limit and 0.5, for each one above 0.5
+            false = taken - upper * (1 + below)
+            chance = CHANCE * math.sqrt(taken - upper + below**2 * upper)
+            if false + (-chance if b else chance) <= false_share * taken:
+                out[cls] = b / P_BINS
+                break
     return out
 
 

@@ -171,11 +171,33 @@ def test_secrets(spark):
     found = {r.doc_id: [(secret_scan.KINDS[s.kind], s.begin, s.end) for s in r.spans] for r in secret_scan.secrets(table).collect()}
     assert found[1] == [("assign", 2, 21)] and found[4] == [("access", 0, 20)] and found[6] == [("hex", 0, 24)]
     assert found[2] == found[3] == found[7] == []
-    assert sum(bool(found[i]) for i in many) > 150
+    assert sum(bool(found[i]) for i in many) > 190
     spans = F.array(F.struct(F.lit(2).alias("begin"), F.lit(0).alias("kind"), F.lit(5).alias("end")), F.struct(F.lit(3).alias("begin"), F.lit(1).alias("kind"), F.lit(7).alias("end")))
     assert spark.range(1).select(secret_scan.masked(F.lit("é abcdefg"), spans)).first()[0] == "é [secret]fg"
 
 
+def planted(encoding: str, length: int, low: float, high: float) -> str:
+    """A made-up random key whose p-value lies between ``low`` and ``high``."""
+    rng = random.Random(length)
+    while True:
+        key = "".join(rng.choices(secret_scan.ENCODINGS[encoding][0], k=length))
+        if secret_scan.inferred_encoding(key) == encoding and low <= secret_scan.randomness(key, encoding) < high:
+            return key
+
+
+def test_secrets_alone_in_their_class(spark):
+    keys = [planted(e, n, 0.02, 0.4) for e in ("HEX", "base32", "base64", "base64url") for n in (20, 40, 100)]
+    found = secret_scan.secrets(docs(spark, {i: f"see {k} there" for i, k in enumerate(keys)})).collect()
+    assert {r.doc_id: [(s.begin, s.end) for s in r.spans] for r in found} == {i: [(4, 4 + len(k))] for i, k in enumerate(keys)}
+
+
+def test_secret_limits():
+    half = secret_scan.P_BINS // 2
+    even, names = [100] * 2 * half, [200 - 4 * b for b in range(half)] + [0] * half
+    got = secret_scan.limits({"random": even, "names": names, "mixed": [a + b for a, b in zip(even, names)]})
+    assert got["random"] == 0 and got["names"] > 0.4 and 0.2 < got["mixed"] <= 0.5
+
+
 def test_url_filters(spark):
     urls = ["http://A.example.net/en/1", "https://example.net/de/", "http://x.example.com/de/?q", "http://b.org/fr/#a", "http://notexample.org/x", "no url", None, "http://net", ""]
     pages = [(i, u) for i, u in enumerate(urls)] + [(100 + k, f"http://cheap-pills.h{k % 5}.org/shop/{k}") for k in range(60)] + [(200 + k, f"http://news.h{k % 5}.org/{k}") for k in range(60)]
