@@ -2,11 +2,12 @@
 
 Three patterns find assigned passwords and tokens, access keys and long
 hexadecimal strings.  Other strings are judged by tests of randomness.  A
-string's encoding (hexadecimal, base 32 or base 64) is inferred from its
-characters; then three tests ask whether its symbols could be random: chi
-squared for an even use of the alphabet, runs above and below the middle of the
-alphabet, and correlation between neighbours.  Their combined p-value is evenly
-spread for random strings and low for names, paths and words.
+string's encoding (hexadecimal, base 32, digits with letters of one case, or
+base 64) is inferred from its characters; then three tests ask whether its
+symbols could be random: chi squared for an even use of the alphabet, runs above
+and below the middle of the alphabet, and correlation between neighbours.  Their
+combined p-value is evenly spread for random strings and low for names, paths
+and words.
 
 Short strings carry little evidence, so the limit is set for each encoding and
 range of lengths from all documents together: p-values in the upper half tell
@@ -55,6 +56,9 @@ ENCODINGS = {
     "hex": ("0123456789abcdef", ("[0-9]", "[a-f]")),
     "HEX": ("0123456789ABCDEF", ("[0-9]", "[A-F]")),
     "base32": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", ("[2-7]", "[A-Z]")),
+    "base32lower": ("abcdefghijklmnopqrstuvwxyz234567", ("[2-7]", "[a-z]")),
+    "base36": ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", ("[0-9]", "[A-Z]")),
+    "base36lower": ("0123456789abcdefghijklmnopqrstuvwxyz", ("[0-9]", "[a-z]")),
     "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", ("[0-9]", "[A-Z]", "[a-z]")),
     "base64url": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", ("[0-9]", "[A-Z]", "[a-z]")),
 }

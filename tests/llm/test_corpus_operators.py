@@ -187,6 +187,8 @@ def planted(encoding: str, length: int, low: float, high: float) -> str:
 
 def test_secrets_alone_in_their_class(spark):
     keys = [planted(e, n, 0.02, 0.4) for e in ("HEX", "base32", "base64", "base64url") for n in (20, 40, 100)]
+    # Made-up keys of digits and letters of one case.
+    keys += ["Q7ZK09XW1M8TB4VJ2RHC", "q7zk09xw1m8tb4vj2rhc", "k5xw3mztb4vj2rhcq7ynaf6d"]
     found = secret_scan.secrets(docs(spark, {i: f"see {k} there" for i, k in enumerate(keys)})).collect()
     assert {r.doc_id: [(s.begin, s.end) for s in r.spans] for r in found} == {i: [(4, 4 + len(k))] for i, k in enumerate(keys)}
 
