@@ -33,10 +33,10 @@ RULES = [
     ("allow", "org", "/fr/"),
 ]
 
-MIN_SUPPORT = 0.002
 MIN_PAGES = 25
 MIN_CONFIDENCE = 0.6
 LOW_QUALITY = "label=low"
+BESIDE_HOST = "&"
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -71,24 +71,46 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     return F.when(host == "", F.array().cast("array<string>")).otherwise(F.array_sort(F.array_distinct(named)))
 
 
-def mined_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """(tokens, confidence, support) of token combinations that mostly lead to low quality.
+def _views(tokens: str) -> Column:
+    """Sets of a url's tokens that together hold all its combinations but those with a token that others imply.
+
+    A domain implies its parent domains and its words, so each domain has a set
+    with what it does not imply, marked ``BESIDE_HOST``; one more set has no domain.
+    """
+    others = F.filter(tokens, lambda x: ~x.startswith("host="))
+
+    def view(host: Column) -> Column:
+        words = F.transform(F.split(F.substring(host, F.lit(len("host=") + 1), F.length(host)), "[.-]"), lambda x: F.concat(F.lit("word="), x))
+        return F.concat(F.array(host), F.transform(F.array_except(others, words), lambda x: F.concat(F.lit(BESIDE_HOST), x)))
+
+    return F.concat(F.array(others), F.transform(F.filter(tokens, lambda x: x.startswith("host=")), view))
+
+
+def mined_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """(tokens, confidence) of token combinations that mostly lead to low quality.
 
     ``labelled`` has ``tokens`` and ``low`` (boolean).  A combination needs
-    ``MIN_PAGES`` pages of low quality besides its share of all pages, so that a
+    ``min_pages`` pages of low quality, however many pages there are, so that a
     few chance pages make no rule.  It is left out if a part of it is a rule of
     at least the same confidence.
     """
-    min_support = max(min_support, min(1.0, MIN_PAGES / max(1, labelled.count())))
-    items = F.when(F.col("low"), F.concat("tokens", F.array(F.lit(LOW_QUALITY)))).otherwise(F.col("tokens"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(labelled.select(items.alias("items")))
+    views = labelled.select("low", F.explode(_views("tokens")).alias("view"))
+    items = views.select(F.when(F.col("low"), F.concat("view", F.array(F.lit(LOW_QUALITY)))).otherwise(F.col("view")).alias("items"))
+    min_support = min(1.0, (min_pages - 0.5) / max(1, items.count()))  # rounded up to whole pages by FPGrowth
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
+    beside = lambda x: x.startswith(BESIDE_HOST)
+    whole = F.exists("antecedent", lambda x: x.startswith("host=")) | ~F.exists("antecedent", beside)
+    tokens = F.transform("antecedent", lambda x: F.when(beside(x), F.substring(x, F.lit(len(BESIDE_HOST) + 1), F.length(x))).otherwise(x))
     rules = materialize(
-        model.associationRules.where(F.col("consequent") == F.array(F.lit(LOW_QUALITY))).select(
-            F.array_sort("antecedent").alias("tokens"), "confidence", "support"
-        )
+        model.associationRules.where((F.col("consequent") == F.array(F.lit(LOW_QUALITY))) & whole).select(F.array_sort(tokens).alias("tokens"), "confidence")
     )
-    short = rules.select(F.explode("tokens").alias("token"), F.col("tokens").alias("part"), F.col("confidence").alias("part_confidence"))
     long = rules.select(F.explode("tokens").alias("token"), "tokens", "confidence")
+    frequency = long.groupBy("token").agg(F.count("*").alias("n"))
+    short = (
+        long.join(frequency, "token")
+        .groupBy(F.col("tokens").alias("part"), F.col("confidence").alias("part_confidence"))
+        .agg(F.min_by("token", F.struct("n", "token")).alias("token"))
+    )
     implied = (
         long.join(short, "token")
         .where((F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0) & (F.col("part_confidence") >= F.col("confidence")))

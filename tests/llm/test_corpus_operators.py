@@ -212,6 +212,14 @@ def test_url_filters(spark):
     assert {got[i][3] for i in range(150, 160)} == {"block"} and {got[i][3] for i in range(250, 260)} == {"allow"}
 
 
+def test_mined_rules_in_a_large_corpus(spark):
+    """Thirty pages of low quality make a rule, however many other pages there are."""
+    url = F.when(F.col("id") < 30, F.format_string("http://a.pills.org/%d", "id")).otherwise(F.format_string("http://b%d.news.net/%d", F.col("id") % 500, "id"))
+    pages = spark.range(20_000).select(url_filters.url_tokens(url, *url_filters.url_parts(url)).alias("tokens"), (F.col("id") < 30).alias("low"))
+    got = {tuple(r.tokens) for r in url_filters.mined_rules(pages).collect()}
+    assert got == {("host=a.pills.org",), ("host=pills.org",), ("host=org",), ("word=a",), ("word=pills",), ("word=org",)}
+
+
 def test_chat_perspectives(spark):
     # A made-up dialogue for the test.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 70, None, "late"), (2, 0, "system", "alone")]
