@@ -5,8 +5,8 @@ have a Jaccard similarity of 0.75 or more; linked documents form components.
 
 How the links are found:
 
-1.  Documents with the same words are one class, which its smallest id stands
-    for; everything below works on classes.
+1.  Documents with the same words are one numbered class, which one of its texts
+    stands for; everything below works on classes.
 2.  Each class has a MinHash signature of 32 coordinates.  A class is posted
     under each of its coordinate values.  Linked classes agree on 24 of 32 on
     average and on fewer than 11 in one case in a million, so 11 agreements
@@ -26,7 +26,8 @@ How the links are found:
 6.  Every candidate is confirmed on the full sets of shingles.
 
 Defined cases: text without words, or null, is linked with nothing; rows that
-share a doc_id count as one document in a component; rows without a doc_id are
+share a doc_id are linked each by its own text, and count as one document in a
+component; rows without a doc_id are
 linked with nothing and kept; an empty table gives an empty result.
 """
 
@@ -90,7 +91,7 @@ def _signatures(texts: list[str | None]) -> tuple[list[int], list[bytes | None],
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, words_key and the signature as an array of coordinate values."""
+    """doc_id, text_key (a hash of the text), n_shingles, words_key and the signature as an array of coordinate values."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,15 +101,16 @@ def signatures(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("text_key"),
                     pa.array(sizes, pa.int64()),
                     pa.array(keys, pa.binary()),
                     pa.array(values, pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "n_shingles", "words_key", "signature"],
+                names=["doc_id", "text_key", "n_shingles", "words_key", "signature"],
             )
 
-    schema = f"doc_id {id_type}, n_shingles long, words_key binary, signature array<long>"
-    return docs.select("doc_id", "text").mapInArrow(sign, schema)
+    schema = f"doc_id {id_type}, text_key long, n_shingles long, words_key binary, signature array<long>"
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(sign, schema)
 
 
 def postings(classes: DataFrame) -> DataFrame:
@@ -291,7 +293,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_shingles, component_id, kept.
+    """One row per row of ``docs``: doc_id, text_key (a hash of its text), n_shingles, component_id, kept.
 
     ``component_id`` is the smallest doc_id that the document reaches over
     links, itself included; only the document with that id is kept.
@@ -299,13 +301,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = materialize(signatures(docs))
     known = signed.where("n_shingles > 0 and doc_id is not null")
     classes = materialize(
-        known.groupBy("words_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
+        known.groupBy("words_key")
+        .agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
+        .select(F.monotonically_increasing_id().alias("id"), "words_key", "first.*", "n_shingles", "signature")
     )
     posts = materialize(postings(classes))
     members = posts.select("id").distinct()
     signature_of = materialize(classes.join(members, "id", "left_semi").select("id", "signature", "words_key"))
+    chosen = classes.join(members, "id", "left_semi").select("id", "doc_id", "text_key")
     texts = materialize(
-        docs.select(F.col("doc_id").alias("id"), "text").join(members, "id", "left_semi").dropDuplicates(["id"])
+        docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").join(chosen, ["doc_id", "text_key"]).select("id", "text").dropDuplicates(["id"])
     )
 
     posts = materialize(with_shared(posts, texts))
@@ -329,10 +334,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         linked = components(reduce(DataFrame.union, links))
         round_no += 1
 
-    of_class = classes.join(linked, "id", "left").select("words_key", F.coalesce("component", "id").alias("component_id"))
+    smallest = classes.join(linked, "id", "left").select("words_key", "doc_id", F.coalesce("component", "id").alias("component"))
+    of_component = smallest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    of_class = smallest.join(of_component, "component").select("words_key", "component_id")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return signed.join(of_class, "words_key", "left").select(
         "doc_id",
+        "text_key",
         "n_shingles",
         component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
@@ -341,4 +349,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def near_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Component of near-duplicates of every document, and whether it is the one to keep."""
-    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("text_key")

@@ -69,6 +69,14 @@ def test_near_duplicates_of_repeated_and_unnamed_rows(spark):
     assert near_duplicates(docs(spark, {})).count() == 0
 
 
+def test_near_duplicates_of_different_texts_with_one_id(spark):
+    a, b, c = prose(1, 100), prose(2, 100), prose(3, 100)
+    rows = [(1, a), (2, b), (5, [*a[:-1], "x"]), (5, [*b[:-1], "x"]), (5, c)]
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    got = near_duplicates(table).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in got) == [(1, 1, True), (2, 2, True), (5, 1, False), (5, 2, False), (5, 5, True)]
+
+
 def test_contamination(spark, odd_texts):
     items = [(1, " ".join(prose(1, 300)[20:40])), (2, "One"), (3, None), (4, "b C"), (5, "..."), (10, " ".join(prose(5, 30_000)[-12:])), (None, "世界")]
     split = lambda t: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", (t or "").translate({c: c + 32 for c in range(65, 91)}))
