@@ -127,9 +127,9 @@ def window_occurrences(places: DataFrame, shingles: DataFrame) -> DataFrame:
 
 
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_words, n_hit, n_items, item_ids, contaminated.
+    """One row per row of ``docs``: doc_id, text_key, n_words, n_hit, n_items, item_ids, contaminated.
 
-    ``n_hit`` counts the words inside any occurrence of a window, ``item_ids``
+    ``text_key`` is a hash of the text, ``n_hit`` counts the words inside any occurrence of a window, ``item_ids``
     lists the items whose windows occur, sorted as texts.
     """
     windows = materialize(item_windows(items))
@@ -159,6 +159,7 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     item_ids = F.coalesce("item_ids", F.array().cast("array<string>"))
     return joined.select(
         "doc_id",
+        "text_key",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.size(item_ids).cast("long").alias("n_items"),

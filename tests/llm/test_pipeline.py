@@ -16,3 +16,14 @@ def test_stages(spark, odd):
             before = docs.count()
     assert docs.select("doc_id").distinct().count() == before
     assert docs.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").count() == 0
+
+
+def test_rows_are_dropped_by_id_and_text(spark, tmp_path):
+    item = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    copied, clean = f"see {item} there", "nothing of the kind"
+    docs = spark.createDataFrame([(None, copied), (None, clean), (5, copied), (5, clean), (6, None)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, clean), (5, clean), (6, "")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.where("doc_id = 5").union(spark.createDataFrame([(1, copied)], docs.schema)), "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, copied), (5, clean)]
