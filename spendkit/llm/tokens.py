@@ -50,6 +50,10 @@ class PackedEncoder:
         """The ids of ``text`` as an array of unsigned 32-bit integers."""
         if any(s in text for s in self._special):
             return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids)
+        return self.encode_ordinary(text)
+
+    def encode_ordinary(self, text: str) -> array:
+        """Like ``encode``, but the spelled-out name of a special token is text like any other."""
         return array("I", self._bpe.encode_ordinary(text))
 
 
