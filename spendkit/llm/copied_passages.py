@@ -25,6 +25,7 @@ last; an empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +41,7 @@ BLOCK = 10
 WINDOW = 2 * BLOCK
 #: Words whose windows are hashed, and packed, at a time.
 HASHED_WORDS = 400_000
-PACKED_WORDS = 2_000_000
+PACKED_WORDS = 1_000_000
 #: Bytes of a hash that find candidates; chance hits among them do no harm.
 PROBE_BYTES = 5
 
@@ -123,7 +124,9 @@ def _probes(docs: DataFrame, ranges: int) -> DataFrame:
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in _blocks_of_rows(batches):
-            grams = _gram_hashes(texts)
+            times = Counter(r["text_key"] for r in rows)
+            once = {r["text_key"]: i for i, r in enumerate(rows)}
+            keys, grams = np.array(list(once)), _gram_hashes([texts[i] for i in once.values()])
             n = np.array([len(g) for g in grams])
             document = np.repeat(np.arange(len(n)), n)
             place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -132,15 +135,17 @@ def _probes(docs: DataFrame, ranges: int) -> DataFrame:
             new = np.diff(hashes[order] >> np.uint64(1), prepend=~hashes[order[:1]] >> np.uint64(1)) != 0
             sent = np.sort(order[new])
             alone = new & np.append(new[1:], True)
-            settled = np.sort(order[~alone])
-            keys = np.array([r["text_key"] for r in rows])
+            repeated = np.array([times[k] > 1 for k in keys.tolist()])[document]
+            repeated[order[~alone]] = True
+            settled = np.flatnonzero(repeated)
             out = []
             of_range = ((hashes[sent] >> np.uint64(8 * PROBE_BYTES)) % np.uint64(ranges)).astype(np.int64)
             for number, members in _by_range(of_range):
                 at = sent[members]
                 out.append({"range": number, "hashes": packed(hashes[at].view(np.int64), PROBE_BYTES), **_places(document[at], place[at])})
-            if len(settled):
-                out.append({"range": int(keys[0] % ranges), "hashes": None, **_places(document[settled], place[settled])})
+            for number, members in _by_range(keys[document[settled]] % ranges):
+                at = settled[members]
+                out.append({"range": number, "hashes": None, **_places(document[at], place[at])})
             for row in out:
                 row["texts"] = packed(keys[row.pop("members")], 8)
             yield pa.RecordBatch.from_pylist(out, schema=schema)
@@ -150,10 +155,13 @@ def _probes(docs: DataFrame, ranges: int) -> DataFrame:
 
 
 def _listed(texts: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Places gathered by text: positions of the first place of each, and the places."""
-    order = np.argsort(texts, kind="stable")
-    first = np.flatnonzero(np.concatenate(([True], texts[order][1:] != texts[order][:-1]))) if len(order) else order
-    return order[first], np.split(place[order], first[1:]) if len(order) else []
+    """Different places gathered by text: where each text is found, and its places."""
+    order = np.lexsort((place, texts))
+    if not len(order):
+        return order, []
+    order = order[np.concatenate(([True], (np.diff(texts[order]) != 0) | (np.diff(place[order]) != 0)))]
+    first = np.flatnonzero(np.concatenate(([True], np.diff(texts[order]) != 0)))
+    return order[first], np.split(place[order], first[1:])
 
 
 def _hits(probes: DataFrame) -> DataFrame:
@@ -191,7 +199,8 @@ def _extended(marked: DataFrame, ranges: int) -> DataFrame:
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in _blocks_of_rows(batches):
-            in_order = sorted(range(len(rows)), key=lambda i: (rows[i]["id"], rows[i]["text_key"]))
+            once = {(r["id"], r["text_key"]): i for i, r in enumerate(rows)}
+            in_order = [once[k] for k in sorted(once)]
             rows, texts = [rows[i] for i in in_order], [texts[i] for i in in_order]
             low, high, document, place = [], [], [], []
             for i, (row, grams) in enumerate(zip(rows, _gram_hashes(texts))):
@@ -246,7 +255,10 @@ def _later_occurrences(windows: DataFrame) -> DataFrame:
         low, high, ids, texts, place, later = (np.concatenate(x) for x in parts.values())
         open_ = np.flatnonzero(~later)
         order = open_[np.lexsort((place[open_], texts[open_], ids[open_], high[open_], low[open_]))]
-        later[order[1:]] = (np.diff(low[order]) == 0) & (np.diff(high[order]) == 0)
+        if len(order):
+            first = np.flatnonzero(np.concatenate(([True], (np.diff(low[order]) != 0) | (np.diff(high[order]) != 0))))
+            kept = np.repeat(order[first], np.diff(first, append=len(order)))
+            later[order] = (ids[order] != ids[kept]) | (texts[order] != texts[kept]) | (place[order] != place[kept])
         ids, texts, place = ids[later], texts[later], place[later]
         heads, lists = _listed(np.unique(np.column_stack((ids, texts)), axis=0, return_inverse=True)[1].ravel(), place)
         return pd.DataFrame({"id": ids[heads], "text_key": texts[heads], "windows": pd.Series(lists, dtype=object)})
@@ -256,7 +268,7 @@ def _later_occurrences(windows: DataFrame) -> DataFrame:
 
 
 def _kept(texts: DataFrame) -> DataFrame:
-    """Cut the windows of each text out: id, text_key, n_words, removed, kept, kept_sha256."""
+    """Cut the windows of each text out: id, text_key, n_words, removed, kept, kept_sha256, a row per row."""
     spans = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,20 +300,14 @@ def remove_copied_passages(docs: DataFrame) -> DataFrame:
     ``kept`` holds the remaining words, joined by single spaces; it is null where nothing is removed.
     """
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"), F.xxhash64("text").alias("text_key"), "text")
+    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"), F.xxhash64("text").alias("text_key"), "text")
     hits = _hits(_probes(keyed.where("text is not null"), ranges))
-    marked = materialize(keyed.drop("doc_id").join(hits, "text_key").dropDuplicates(["id", "text_key"]))
+    marked = materialize(keyed.join(hits, "text_key"))
     later = materialize(_later_occurrences(_extended(marked, ranges)))
-    cut = _kept(marked.drop("hits").join(later, ["id", "text_key"]))
-    whole = _kept(keyed.withColumn("windows", F.lit(None).cast("array<int>"))).drop("removed", "kept")
-    both = whole.withColumnRenamed("kept_sha256", "whole_sha256").join(cut.drop("n_words"), ["id", "text_key"], "left")
-    return both.select(
-        F.when(F.col("id") != _LAST_ID, F.col("id")).cast(docs.schema["doc_id"].dataType).alias("doc_id"),
-        "n_words",
-        F.coalesce("removed", F.array().cast("array<struct<begin:long,end:long>>")).alias("removed"),
-        "kept",
-        F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"),
-    )
+    cut = _kept(marked.join(later, ["id", "text_key"]))
+    whole = _kept(keyed.withColumn("windows", F.lit(None).cast("array<int>"))).join(later, ["id", "text_key"], "left_anti")
+    doc_id = F.when(F.col("id") != _LAST_ID, F.col("id")).cast(docs.schema["doc_id"].dataType).alias("doc_id")
+    return cut.union(whole).select(doc_id, "n_words", "removed", "kept", "kept_sha256")
 
 
 def copied_passages_job(spark: SparkSession, sf_dir: str) -> DataFrame:
