@@ -31,6 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ WINDOW = 2 * BLOCK
 HASHED_WORDS = 400_000
 PACKED_WORDS = 1_000_000
 #: Bytes of a hash that find candidates; chance hits among them do no harm.
-PROBE_BYTES = 5
+PROBE_BYTES = 4
 
 _MIX = np.uint64(0x9FB21C651E98DF25)
 _LAST_ID = (1 << 63) - 1
@@ -61,6 +62,26 @@ def unpacked(data: bytes, width: int) -> np.ndarray:
     return out.view("<i8").ravel()
 
 
+def _words(text: str | bytes | None) -> list[bytes]:
+    """Words of a text, or of one that ``_squeezed`` has compressed."""
+    if isinstance(text, bytes):
+        return zstandard.ZstdDecompressor().decompress(text).split()
+    return text.encode("utf-8", "surrogatepass").split() if text else []
+
+
+def _squeezed(docs: DataFrame) -> DataFrame:
+    """id, text_key and the compressed text of each document, for shuffles."""
+
+    def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeezer = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            texts = [squeezer.compress(t.as_py()) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key"), pa.array(texts, pa.binary())], names=["id", "text_key", "text"])
+
+    long = docs.where(F.octet_length("text") >= 2 * WINDOW - 1).select("id", "text_key", F.col("text").cast("binary").alias("text"))
+    return long.mapInArrow(squeeze, "id long, text_key long, text binary")
+
+
 def _places(document: np.ndarray, place: np.ndarray) -> dict[str, bytes]:
     """Places in documents, ordered by both: which documents, how many places in each and the steps between them."""
     first = np.flatnonzero(np.diff(document, prepend=-1))
@@ -96,7 +117,7 @@ def _blocks_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[di
     for batch in batches:
         others = batch.select([c for c in batch.schema.names if c != "text"]).to_pylist()
         for row, text in zip(others, batch.column("text")):
-            words = text.as_py().encode("utf-8", "surrogatepass").split()
+            words = _words(text.as_py())
             if len(words) >= WINDOW:
                 rows.append(row)
                 texts.append(words)
@@ -275,7 +296,7 @@ def _kept(texts: DataFrame) -> DataFrame:
         for batch in batches:
             counts, removed, kept, digests = [], [], [], []
             for text, windows in zip(batch.column("text"), batch.column("windows")):
-                words = (text.as_py() or "").encode("utf-8", "surrogatepass").split()
+                words = _words(text.as_py())
                 begin = np.sort(np.array(windows.as_py() or [], dtype=np.int64))
                 breaks = np.flatnonzero(np.diff(begin) > WINDOW) + 1
                 runs = [(int(x[0]), int(x[-1]) + WINDOW) for x in np.split(begin, breaks)] if len(begin) else []
@@ -302,7 +323,7 @@ def remove_copied_passages(docs: DataFrame) -> DataFrame:
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"), F.xxhash64("text").alias("text_key"), "text")
     hits = _hits(_probes(keyed.where("text is not null"), ranges))
-    marked = materialize(keyed.join(hits, "text_key"))
+    marked = materialize(_squeezed(keyed).join(hits, "text_key"))
     later = materialize(_later_occurrences(_extended(marked, ranges)))
     cut = _kept(marked.join(later, ["id", "text_key"]))
     whole = _kept(keyed.withColumn("windows", F.lit(None).cast("array<int>"))).join(later, ["id", "text_key"], "left_anti")
