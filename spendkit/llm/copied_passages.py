@@ -82,20 +82,52 @@ def _squeezed(docs: DataFrame) -> DataFrame:
     return long.mapInArrow(squeeze, "id long, text_key long, text binary")
 
 
-def _places(document: np.ndarray, place: np.ndarray) -> dict[str, bytes]:
-    """Places in documents, ordered by both: which documents, how many places in each and the steps between them."""
+_PLACES = "range int, ids binary, texts binary, counts binary, steps binary"
+
+
+def _places(ids: np.ndarray, texts: np.ndarray, document: np.ndarray, place: np.ndarray) -> dict[str, bytes]:
+    """Places in documents, ordered by both: ids and text keys of the documents, how many places in each and the steps between them."""
     first = np.flatnonzero(np.diff(document, prepend=-1))
     steps = np.diff(place, prepend=0)
     steps[first] = place[first]
-    return {"members": document[first], "counts": packed(np.diff(first, append=len(document)), 4), "steps": packed(steps, 4)}
+    counts = np.diff(first, append=len(document))
+    return {"ids": packed(ids[document[first]], 8), "texts": packed(texts[document[first]], 8), "counts": packed(counts, 4), "steps": packed(steps, 4)}
+
+
+def _unplaced(row: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each place in a row: its document's id and text key, and the place."""
+    counts, total = unpacked(row.counts, 4), np.cumsum(unpacked(row.steps, 4))
+    before = np.concatenate(([0], total[np.cumsum(counts)[:-1] - 1]))
+    return np.repeat(unpacked(row.ids, 8), counts), np.repeat(unpacked(row.texts, 8), counts), total - np.repeat(before, counts)
+
+
+def _returned(ids: np.ndarray, texts: np.ndarray, place: np.ndarray, ranges: int) -> pd.DataFrame:
+    """Different places, packed by range of text key."""
+    order = np.lexsort((place, texts, ids))
+    ids, texts, place = ids[order], texts[order], place[order]
+    moved = np.concatenate(([True], (np.diff(ids) != 0) | (np.diff(texts) != 0)))[: len(ids)]
+    new = moved | (np.diff(place, prepend=-1) != 0)
+    ids, texts, place, document = ids[new], texts[new], place[new], np.cumsum(moved)[new] - 1
+    heads = np.flatnonzero(np.diff(document, prepend=-1))
+    rows = [{"range": number, **_places(ids[heads], texts[heads], document[at], place[at])} for number, at in _by_range(texts % ranges)]
+    return pd.DataFrame(rows, columns=["range", "ids", "texts", "counts", "steps"])
+
+
+def _by_document(returned: DataFrame, name: str) -> DataFrame:
+    """(id, text_key, places in a column ``name``), a row per document."""
 
+    def gather(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, texts, place = (np.concatenate(x) for x in zip(*map(_unplaced, rows.itertuples())))
+        order = np.lexsort((texts, ids))
+        ids, texts, place = ids[order], texts[order], place[order]
+        first = np.flatnonzero(np.concatenate(([True], (np.diff(ids) != 0) | (np.diff(texts) != 0))))
+        return pd.DataFrame({"id": ids[first], "text_key": texts[first], name: pd.Series(np.split(place, first[1:]), dtype=object)})
 
-def _unplaced(counts: bytes, steps: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For each place: the position of its document in the row, and the place."""
-    counts, total = unpacked(counts, 4), np.cumsum(unpacked(steps, 4))
-    ends = np.cumsum(counts)
-    before = np.concatenate(([0], total[ends[:-1] - 1]))
-    return np.repeat(np.arange(len(counts)), counts), total - np.repeat(before, counts)
+    return returned.groupBy("range").applyInPandas(gather, f"id long, text_key long, {name} array<int>")
+
+
+def _arrow_schema(columns: str) -> pa.Schema:
+    return pa.schema([(c.split()[0], pa.int32() if c.endswith("int") else pa.binary()) for c in columns.split(", ")])
 
 
 def _gram_hashes(texts: list[list[bytes]]) -> list[np.ndarray]:
@@ -159,64 +191,42 @@ def _probes(docs: DataFrame, ranges: int) -> DataFrame:
             repeated = np.array([times[k] > 1 for k in keys.tolist()])[document]
             repeated[order[~alone]] = True
             settled = np.flatnonzero(repeated)
-            out = []
+            out, none = [], np.zeros(len(keys), np.int64)
             of_range = ((hashes[sent] >> np.uint64(8 * PROBE_BYTES)) % np.uint64(ranges)).astype(np.int64)
             for number, members in _by_range(of_range):
                 at = sent[members]
-                out.append({"range": number, "hashes": packed(hashes[at].view(np.int64), PROBE_BYTES), **_places(document[at], place[at])})
+                out.append({"range": number, "hashes": packed(hashes[at].view(np.int64), PROBE_BYTES), **_places(none, keys, document[at], place[at])})
             for number, members in _by_range(keys[document[settled]] % ranges):
                 at = settled[members]
-                out.append({"range": number, "hashes": None, **_places(document[at], place[at])})
-            for row in out:
-                row["texts"] = packed(keys[row.pop("members")], 8)
+                out.append({"range": number, **_places(none, keys, document[at], place[at])})
             yield pa.RecordBatch.from_pylist(out, schema=schema)
 
-    schema = pa.schema([("range", pa.int32()), ("hashes", pa.binary()), ("texts", pa.binary()), ("counts", pa.binary()), ("steps", pa.binary())])
-    return docs.select("text_key", "text").mapInArrow(probe, "range int, hashes binary, texts binary, counts binary, steps binary")
-
+    schema = _arrow_schema(f"{_PLACES}, hashes binary")
+    return docs.select("text_key", "text").mapInArrow(probe, f"{_PLACES}, hashes binary")
 
-def _listed(texts: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Different places gathered by text: where each text is found, and its places."""
-    order = np.lexsort((place, texts))
-    if not len(order):
-        return order, []
-    order = order[np.concatenate(([True], (np.diff(texts[order]) != 0) | (np.diff(place[order]) != 0)))]
-    first = np.flatnonzero(np.concatenate(([True], np.diff(texts[order]) != 0)))
-    return order[first], np.split(place[order], first[1:])
 
-
-def _hits(probes: DataFrame) -> DataFrame:
+def _hits(probes: DataFrame, ranges: int) -> DataFrame:
     """(text_key, hits): places of windows that equal a reference block elsewhere, or are such a block."""
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes, texts, places, settled = [], [], [], []
-        for r in rows.itertuples():
-            member, place = _unplaced(r.counts, r.steps)
-            texts.append(unpacked(r.texts, 8)[member])
-            places.append(place)
-            settled.append(np.full(len(place), r.hashes is None))
-            hashes.append(np.zeros(len(place), np.int64) if r.hashes is None else unpacked(r.hashes, PROBE_BYTES))
-        hashes, texts, places, hit = (np.concatenate(x) for x in (hashes, texts, places, settled))
+        ids, texts, places = (np.concatenate(x) for x in zip(*map(_unplaced, rows.itertuples())))
+        sizes = [int(unpacked(c, 4).sum()) for c in rows["counts"]]
+        hit = np.repeat([h is None for h in rows["hashes"]], sizes)
+        hashes = np.concatenate([np.zeros(n, np.int64) if h is None else unpacked(h, PROBE_BYTES) for h, n in zip(rows["hashes"], sizes)])
         open_ = np.flatnonzero(~hit)
         order = open_[np.argsort(hashes[open_])]
         ranked = hashes[order]
         first = np.flatnonzero(np.concatenate(([True], ranked[1:] >> 1 != ranked[:-1] >> 1))) if len(order) else order
         times = np.diff(first, append=len(order))
         hit[order] = np.repeat((times > 1) & (ranked[first] & 1 == 0), times)
-        heads, lists = _listed(texts[hit], places[hit])
-        return pd.DataFrame({"text_key": texts[hit][heads], "hits": pd.Series(lists, dtype=object)})
-
-    found = probes.groupBy("range").applyInPandas(meet, "text_key long, hits array<int>")
-    return found.groupBy("text_key").agg(F.flatten(F.collect_list("hits")).alias("hits"))
-
+        return _returned(ids[hit], texts[hit], places[hit], ranges)
 
-_WINDOWS = "range int, low binary, high binary, ids binary, texts binary, counts binary, steps binary"
+    return _by_document(probes.groupBy("range").applyInPandas(meet, _PLACES), "hits").drop("id")
 
 
 def _extended(marked: DataFrame, ranges: int) -> DataFrame:
     """The 20-word windows that cover a hit, by range of hash; rows without hashes hold later occurrences."""
-    names = [part.split()[0] for part in _WINDOWS.split(", ")]
-    schema = pa.schema([(c, pa.int32() if c == "range" else pa.binary()) for c in names])
+    schema = _arrow_schema(f"{_PLACES}, low binary, high binary")
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in _blocks_of_rows(batches):
@@ -248,44 +258,32 @@ def _extended(marked: DataFrame, ranges: int) -> DataFrame:
             for number, members in _by_range((low[sent] % np.uint64(ranges)).astype(np.int64)):
                 at = sent[members]
                 hashes = {"low": packed(low[at].view(np.int64), 8), "high": packed(high[at].view(np.int64), 4)}
-                out.append({"range": number, **hashes, **_places(document[at], place[at])})
+                out.append({"range": number, **hashes, **_places(ids, keys, document[at], place[at])})
             if len(later):
-                out.append({"range": int(keys[0] % ranges), **_places(document[later], place[later])})
-            for row in out:
-                members = row.pop("members")
-                row["ids"], row["texts"] = packed(ids[members], 8), packed(keys[members], 8)
+                out.append({"range": int(keys[0] % ranges), **_places(ids, keys, document[later], place[later])})
             yield pa.RecordBatch.from_pylist(out, schema=schema)
 
-    return marked.mapInArrow(extend, _WINDOWS)
+    return marked.mapInArrow(extend, f"{_PLACES}, low binary, high binary")
 
 
-def _later_occurrences(windows: DataFrame) -> DataFrame:
+def _later_occurrences(windows: DataFrame, ranges: int) -> DataFrame:
     """(id, text_key, windows): begins of windows that occur earlier as well."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        parts: dict[str, list] = {c: [] for c in ("low", "high", "id", "text", "place", "later")}
-        for r in rows.itertuples():
-            member, place = _unplaced(r.counts, r.steps)
-            settled = r.low is None
-            parts["low"].append(np.zeros(len(place), np.int64) if settled else unpacked(r.low, 8))
-            parts["high"].append(np.zeros(len(place), np.int64) if settled else unpacked(r.high, 4))
-            parts["id"].append(unpacked(r.ids, 8)[member])
-            parts["text"].append(unpacked(r.texts, 8)[member])
-            parts["place"].append(place)
-            parts["later"].append(np.full(len(place), settled))
-        low, high, ids, texts, place, later = (np.concatenate(x) for x in parts.values())
+        ids, texts, place = (np.concatenate(x) for x in zip(*map(_unplaced, rows.itertuples())))
+        sizes = [int(unpacked(c, 4).sum()) for c in rows["counts"]]
+        later = np.repeat([h is None for h in rows["low"]], sizes)
+        low = np.concatenate([np.zeros(n, np.int64) if h is None else unpacked(h, 8) for h, n in zip(rows["low"], sizes)])
+        high = np.concatenate([np.zeros(n, np.int64) if h is None else unpacked(h, 4) for h, n in zip(rows["high"], sizes)])
         open_ = np.flatnonzero(~later)
         order = open_[np.lexsort((place[open_], texts[open_], ids[open_], high[open_], low[open_]))]
         if len(order):
             first = np.flatnonzero(np.concatenate(([True], (np.diff(low[order]) != 0) | (np.diff(high[order]) != 0))))
             kept = np.repeat(order[first], np.diff(first, append=len(order)))
             later[order] = (ids[order] != ids[kept]) | (texts[order] != texts[kept]) | (place[order] != place[kept])
-        ids, texts, place = ids[later], texts[later], place[later]
-        heads, lists = _listed(np.unique(np.column_stack((ids, texts)), axis=0, return_inverse=True)[1].ravel(), place)
-        return pd.DataFrame({"id": ids[heads], "text_key": texts[heads], "windows": pd.Series(lists, dtype=object)})
+        return _returned(ids[later], texts[later], place[later], ranges)
 
-    found = windows.groupBy("range").applyInPandas(compare, "id long, text_key long, windows array<int>")
-    return found.groupBy("id", "text_key").agg(F.flatten(F.collect_list("windows")).alias("windows"))
+    return _by_document(windows.groupBy("range").applyInPandas(compare, _PLACES), "windows")
 
 
 def _kept(texts: DataFrame) -> DataFrame:
@@ -322,9 +320,9 @@ def remove_copied_passages(docs: DataFrame) -> DataFrame:
     """
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"), F.xxhash64("text").alias("text_key"), "text")
-    hits = _hits(_probes(keyed.where("text is not null"), ranges))
+    hits = _hits(_probes(keyed.where("text is not null"), ranges), ranges)
     marked = materialize(_squeezed(keyed).join(hits, "text_key"))
-    later = materialize(_later_occurrences(_extended(marked, ranges)))
+    later = materialize(_later_occurrences(_extended(marked, ranges), ranges))
     cut = _kept(marked.join(later, ["id", "text_key"]))
     whole = _kept(keyed.withColumn("windows", F.lit(None).cast("array<int>"))).join(later, ["id", "text_key"], "left_anti")
     doc_id = F.when(F.col("id") != _LAST_ID, F.col("id")).cast(docs.schema["doc_id"].dataType).alias("doc_id")
