@@ -214,14 +214,17 @@ def _other_pairs(posts: DataFrame, lists: DataFrame, sketches: DataFrame) -> Dat
     """All pairs of classes that share a list but not a component, and whose sketches allow a link.
 
     Members outside a list's largest component are compared with all members,
-    so the largest component is never joined with itself.
+    so the largest component is never joined with itself.  A pair comes out of
+    the first list that both are in, and of no other.
     """
-    main = posts.join(lists.select("value", "main"), "value").join(sketches, "id")
-    x = main.where("component != main").select("value", *[F.col(c).alias(f"x_{c}") for c in (*MEMBER, "sketch")])
+    held = posts.groupBy("id").agg(F.collect_list("value").alias("values"))
+    main = posts.join(lists.select("value", "main"), "value").join(sketches.join(held, "id"), "id")
+    x = main.where("component != main").select("value", *[F.col(c).alias(f"x_{c}") for c in (*MEMBER, "sketch", "values")])
+    first = F.array_min(F.array_intersect("x_values", "values")) == F.col("value")
     once = (F.col("component") == F.col("main")) | (F.col("x_id") < F.col("id"))
     return (
         x.join(main, "value")
-        .where((F.col("x_component") != F.col("component")) & once & _can_link("x_", "") & _few_differences("x_", ""))
+        .where((F.col("x_component") != F.col("component")) & once & _can_link("x_", "") & _few_differences("x_", "") & first)
         .select(F.least("x_id", "id").alias("a"), F.greatest("x_id", "id").alias("b"))
         .distinct()
     )
