@@ -3,18 +3,20 @@
 Three patterns find assigned passwords and tokens, access keys and long
 hexadecimal strings.  Other strings are judged by tests of randomness.  A
 string's encoding (hexadecimal, base 32, digits with letters of one case, or
-base 64) is inferred from its characters; then three tests ask whether its
-symbols could be random: chi squared for an even use of the alphabet, runs above
-and below the middle of the alphabet, and correlation between neighbours.  Their
-combined p-value is evenly spread for random strings and low for names, paths
+base 64) is inferred from its characters; then three tests ask whether its symbols
+could be random: chi squared for an even use of the alphabet, runs, and
+correlation between neighbours.  Runs are those of capitals, small letters and
+digits, or above and below the middle of an alphabet of one case.  Their combined p-value is evenly spread for random strings and low for names, paths
 and words.
 
 Short strings carry little evidence, so the limit is set for each encoding and
 range of lengths from all documents together: p-values in the upper half tell
 how many strings are random, and whatever exceeds that number further down is
-not.  The limit is ``LEAST_P``, and higher only where more than ``FALSE_SHARE``
-of the finds are surely false, beyond what chance explains.  A string that is
-alone in its class is so judged by ``LEAST_P``.
+not.  The limit rises until no more than ``FALSE_SHARE`` of the finds are surely
+false, beyond what chance explains, but never above ``HIGHEST_P``: whatever else
+a corpus holds, all but that share of its random strings are found.
+
+Strings under 20 characters are left to the patterns.
 
 Defined cases: a null text is empty and has no secrets; strings that overlap a
 pattern's match are not reported again; rows are scanned one by one, so
@@ -65,7 +67,7 @@ ENCODINGS = {
 _TABLES = {name: ({c: i for i, c in enumerate(a)}, [re.compile(x) for x in needs]) for name, (a, needs) in ENCODINGS.items()}
 
 P_BINS = 100
-LEAST_P = 1 / P_BINS
+HIGHEST_P = 0.05
 FALSE_SHARE = 0.05
 #: Standard deviations that chance may explain.
 CHANCE = 3
@@ -85,6 +87,17 @@ def _two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
+def _p_of_runs(kinds: list[int]) -> float:
+    """Whether symbols of up to three kinds alternate as often as in a random order of them."""
+    n, counts = len(kinds), [kinds.count(k) for k in range(3)]
+    if max(counts) == n:
+        return 0.0
+    squares, cubes = sum(c * c for c in counts), sum(c**3 for c in counts)
+    expected = (n * (n + 1) - squares) / n
+    spread = math.sqrt(max((squares * (squares + n * (n + 1)) - 2 * n * cubes - n**3) / (n * n * (n - 1)), 1e-9))
+    return _two_sided((1 + sum(a != b for a, b in zip(kinds, kinds[1:])) - expected) / spread)
+
+
 def randomness(token: str, encoding: str) -> float:
     """Combined p-value of the three tests; low if the symbols are not random."""
     order = _TABLES[encoding][0]
@@ -94,18 +107,11 @@ def randomness(token: str, encoding: str) -> float:
     chi = float(((counts - n / size) ** 2).sum() * size / n)
     uneven = (chi - (size - 1)) / math.sqrt(2 * (size - 1) * (1 - 1 / n))
     p_even = 0.5 * math.erfc(uneven / math.sqrt(2))
-    high = x >= size / 2
-    ups = int(high.sum())
-    downs = n - ups
-    if ups and downs:
-        expected = 1 + 2 * ups * downs / n
-        spread = math.sqrt(max((expected - 1) * (expected - 2) / (n - 1), 1e-9))
-        p_runs = _two_sided((1 + int((high[1:] != high[:-1]).sum()) - expected) / spread)
-        centred = x - x.mean()
-        p_serial = _two_sided((float((centred[1:] * centred[:-1]).sum() / (centred**2).sum()) + 1 / n) * math.sqrt(n))
-    else:
-        p_runs = p_serial = 0.0
-    half = -sum(math.log(max(p, 1e-12)) for p in (p_even, p_runs, p_serial))
+    centred = x - x.mean()
+    spread = float((centred**2).sum())
+    p_serial = _two_sided((float((centred[1:] * centred[:-1]).sum()) / spread + 1 / n) * math.sqrt(n)) if spread else 0.0
+    kinds = [0 if c.isupper() else 1 if c.islower() else 2 for c in token] if size == 64 else (x >= size / 2).astype(int).tolist()
+    half = -sum(math.log(max(p, 1e-12)) for p in (p_even, _p_of_runs(kinds), p_serial))
     return math.exp(-half) * (1 + half + half * half / 2)
 
 
@@ -118,9 +124,12 @@ def _scan(text: str) -> tuple[list[dict], list[dict]]:
         if m.end(group) - m.start(group) >= least
     ]
     found.sort(key=lambda s: (s["begin"], s["kind"]))
-    others = []
+    others, passed, reach = [], 0, 0
     for m in _CANDIDATE.finditer(text):
-        if any(s["begin"] < m.end() and m.start() < s["end"] for s in found):
+        while passed < len(found) and found[passed]["begin"] < m.end():
+            reach = max(reach, found[passed]["end"])
+            passed += 1
+        if m.start() < reach:
             continue
         if encoding := inferred_encoding(m[0]):
             cls = f"{encoding}:{min(int(math.log2(len(m[0]))), 8)}"
@@ -149,12 +158,13 @@ def _scanned(docs: DataFrame) -> DataFrame:
 def limits(histogram: dict[str, list[int]], false_share: float = FALSE_SHARE) -> dict[str, float]:
     """The least accepted p-value of each class, from its counts of candidates in ``P_BINS`` ranges of p-values.
 
-    It is at most 0.5, and 0 only where the candidates are surely random.
+    It is at most ``HIGHEST_P``, and 0 only where the candidates are surely random.
     """
     out = {}
     for cls, counts in histogram.items():
+        out[cls] = HIGHEST_P
         upper = sum(counts[P_BINS // 2 :])
-        for b in range(P_BINS // 2 + 1):
+        for b in range(round(HIGHEST_P * P_BINS)):
             taken = sum(counts[b:])
             below = 1 - 2 * b / P_BINS  # random strings between the limit and 0.5, for each one above 0.5
             false = taken - upper * (1 + below)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -62,6 +63,28 @@ def test_near_duplicates(spark, odd_texts):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_near_duplicates_in_a_large_group_just_below_the_similarity(spark):
+    base, texts = prose(1, 200), {}
+    for k in range(300):  # each with a few words of its own, so that most pairs miss the similarity narrowly
+        words = list(base)
+        for j in random.Random(k).sample(range(200), 3 + k % 4):
+            words[j] = f"w{k}x{j}"
+        texts[k] = " ".join(words)
+    sets = {i: set(zip(*[t.split()[k:] for k in range(5)])) for i, t in texts.items()}
+    group = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            if group[a] != group[b]:
+                group[a] = group[b] = min(group[a], group[b])
+                changed = True
+    assert 0 < len(links) < 300 * 299 / 4
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs(spark, texts)).collect()}
+    assert got == group
+
+
 def test_near_duplicates_of_repeated_and_unnamed_rows(spark):
     rows = [(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, "A b  c")]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
@@ -193,6 +216,30 @@ def planted(encoding: str, length: int, low: float, high: float) -> str:
             return key
 
 
+def test_random_keys_among_identifiers(spark):
+    """Keys and identifiers are made up."""
+    rng = random.Random(8)
+    words = "get set user account report transaction payment order list item index value name type create update".split()
+    keys = ["".join(rng.choices(secret_scan.ENCODINGS["base64"][0][:62], k=rng.randint(24, 40))) for _ in range(1_000)]
+    names = [rng.choice(words) + "".join(rng.choice(words).title() for _ in range(4)) + str(rng.randint(0, 99)) for _ in range(50_000)]
+    texts = {k: f"see {key} there" for k, key in enumerate(keys)} | {1_000 + k: " ".join(names[k::500]) for k in range(500)}
+    found = secret_scan.secrets(docs(spark, texts)).where(F.size("spans") > 0).collect()
+    assert sum(r.doc_id < 1_000 for r in found) >= 900
+
+
+def test_secret_scan_takes_time_in_proportion_to_length():
+    """The assignments are made up."""
+    line = "token=abcdef12 getUserAccountReport12345 "
+
+    def seconds(times: int) -> float:
+        began = time.process_time()
+        secret_scan._scan(line * times)
+        return time.process_time() - began
+
+    seconds(100)
+    assert seconds(16_000) < 12 * max(seconds(4_000), 0.01)
+
+
 def test_secrets_alone_in_their_class(spark):
     keys = [planted(e, n, 0.02, 0.4) for e in ("HEX", "base32", "base64", "base64url") for n in (20, 40, 100)]
     # Made-up keys of digits and letters of one case.
@@ -205,7 +252,7 @@ def test_secret_limits():
     half = secret_scan.P_BINS // 2
     even, names = [100] * 2 * half, [200 - 4 * b for b in range(half)] + [0] * half
     got = secret_scan.limits({"random": even, "names": names, "mixed": [a + b for a, b in zip(even, names)]})
-    assert got["random"] == 0 and got["names"] > 0.4 and 0.2 < got["mixed"] <= 0.5
+    assert got == {"random": 0, "names": secret_scan.HIGHEST_P, "mixed": secret_scan.HIGHEST_P}
 
 
 def test_url_filters(spark):
