@@ -5,6 +5,10 @@ Each stage takes the documents that the one before it kept, as
 columns; the last returns the places of all documents in training sequences.
 ``run`` writes every stage's result to the shared work folder and reads it
 again, so a lost executor never repeats an earlier stage.
+
+Defined cases: a null text counts as an empty one; empty tables pass through all
+stages; rows that share a doc_id are judged each by its own text, and fully equal
+rows are near-duplicates of which one stays.
 """
 
 from __future__ import annotations
@@ -21,9 +25,14 @@ from spendkit.workspace import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the classifier, trained on ``labels``, rejects."""
+    """Drop documents that the classifier, trained on ``labels``, rejects.
+
+    Without labels of both kinds there is nothing to tell good from bad by, and all documents stay.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = train(training_statistics(docs, labels))
+    if not model.weights:
+        return docs
     whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_document"))
     return statistics(whole, "_document").where(model.score() >= GOOD_SCORE).select("_document.*")
 
