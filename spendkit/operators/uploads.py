@@ -303,11 +303,14 @@ def stored_rows(
 def ingest_file_report(
     files: DataFrame,
     lines: DataFrame,
-    stored: DataFrame,
+    stored: DataFrame | None = None,
     inserted: DataFrame | None = None,
     status: DataFrame | None = None,
 ) -> DataFrame:
-    """Per landed file: status, non-blank data lines read, and rows the load stored from it."""
+    """Per landed file: status, non-blank data lines read, and rows the load stored from it.
+
+    ``stored`` is only needed where ``inserted``, the rows that the load stored, is not given.
+    """
     if status is None:
         parsed = parse_lines(files, lines)
         status = validate_upload_files(files, lines, parsed)

@@ -20,28 +20,34 @@ from spendkit.workspace import delete_own_path, new_run_dir
 
 
 def load_generated(
-    spark: SparkSession, generated: DataFrame, base: DataFrame, table_path: str, run_dir: str
+    spark: SparkSession, generated: DataFrame, base: DataFrame, table_path: str, run_dir: str, export: str | None = None
 ) -> DataFrame:
-    """Flag generated rows new to payments and earlier runs, append the new ones, return all flagged rows."""
+    """Flag generated rows new to payments and earlier runs, append the new ones, return all flagged rows.
+
+    With ``export``, each run's rows are also written as headered CSV files to a folder of their own in it.
+    """
     stored = payments_with_store(base, spark, table_path)
     marked = synthetic.mark_stored(generated, stored)
     marked.write.mode("error").parquet(f"{run_dir}/generated")
     result = spark.read.parquet(f"{run_dir}/generated")
+    if export:
+        _write_run_files(result, export)
     new_rows = result.where(F.col("stored")).select(*PAYMENTS_COLUMNS)
     append_batch(spark, new_rows, table_path)
     return result
 
 
-def _generation_job(spark: SparkSession, tables_dir: str, rows_fn, name: str) -> DataFrame:
+def _generation_job(spark: SparkSession, tables_dir: str, rows_fn, name: str, export: str | None = None) -> DataFrame:
     run_dir = new_run_dir(spark, name)
     runs = read_table(spark, tables_dir, "gen_runs")
     return load_generated(
-        spark, rows_fn(runs), read_payments(spark, tables_dir), f"{run_dir}/payments", run_dir
+        spark, rows_fn(runs), read_payments(spark, tables_dir), f"{run_dir}/payments", run_dir, export
     )
 
 
-def load_bulk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _generation_job(spark, tables_dir, synthetic.bulk_rows, "bulk")
+def load_bulk_job(spark: SparkSession, tables_dir: str, export: str | None = None) -> DataFrame:
+    """Make and store each bulk run's rows; with ``export``, write them as CSV files there too."""
+    return _generation_job(spark, tables_dir, synthetic.bulk_rows, "bulk", export)
 
 
 def load_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:

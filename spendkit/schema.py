@@ -40,4 +40,7 @@ STATUS_RAGGED = "ragged"
 STATUS_BAD_VALUES = "bad_values"
 STATUS_OK = "ok"
 
+# Outcome of a real file whose bytes are no text, found before any of these.
+STATUS_NOT_UTF8 = "not_utf8"
+
 MICROS_PER_MINUTE = 60_000_000

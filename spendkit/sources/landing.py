@@ -41,16 +41,16 @@ def landed_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame
 
 def landed_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Every line of the files under ``folder`` with its exact 0-based line number."""
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .text(folder)
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_pos"),
-        )
+    return numbered_lines(spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(folder))
+
+
+def numbered_lines(text: DataFrame) -> DataFrame:
+    """file_path, line_no (from 0) and line of text files as Spark's text source reads them."""
+    raw = text.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
     )
     splits = raw.groupBy("file_path", "_block").agg(F.min("_pos").alias("_first_pos"), F.count(F.lit(1)).alias("_n"))
     offsets = splits.withColumn(
