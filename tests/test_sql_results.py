@@ -21,7 +21,6 @@ JOBS = {
     "velocity": analytics.velocity_job,
     "activity_span": analytics.activity_span_job,
     "daily_totals": analytics.daily_totals_job,
-    "calendar_days": analytics.calendar_days_job,
     "top_whales": analytics.top_whales_job,
     "risk_flags": analytics.risk_flags_job,
     "simultaneous_transactions": analytics.simultaneous_transactions_job,
