@@ -22,6 +22,27 @@ def exact_mean(total: Column, count: Column) -> Column:
     return F.when(count > 0, total.cast("double") / count)
 
 
+def squared_cents(amount: Column) -> Column:
+    """An amount's square in whole squared cents, so that sums of it are exact."""
+    cents = (amount * 100).cast("decimal(12,0)")
+    return cents * cents
+
+
+def exact_stddev(total: Column, squares: Column, count: Column) -> Column:
+    """Population standard deviation from an exact total, an exact sum of ``squared_cents`` and the count.
+
+    Squares are first taken from a whole number of cents next to the mean, in
+    exact decimals.  Large amounts that differ little keep all their digits
+    that way, and the result does not depend on how the sums were gathered.
+    """
+    cents = (total * 100).cast("decimal(22,0)")
+    near = F.round(cents.cast("double") / count).cast("decimal(11,0)")
+    shifted = count * near
+    deviations = (squares - near * (2 * cents - shifted)).cast("double")
+    rest = (cents - shifted).cast("double")
+    return F.when(count > 0, F.sqrt(F.greatest(deviations - rest * rest / count, F.lit(0.0)) / count) / 100)
+
+
 def volatility_expr(stddev: Column, mean: Column) -> Column:
     """Population standard deviation over the mean, rounded half away from zero to 2 places.
 

@@ -62,21 +62,32 @@ def transaction_gaps(tx: DataFrame) -> DataFrame:
     )
 
 
+def hour_summaries(tx: DataFrame) -> DataFrame:
+    """Per user and active hour: first and last instant and the shortest gap between rows of that hour."""
+    gap = micros_between(F.lag(TS).over(Window.partitionBy(*_BUCKET).orderBy(TS)), F.col(TS))
+    return (
+        _bucketed(tx)
+        .withColumn("_gap", gap)
+        .groupBy(*_BUCKET)
+        .agg(F.min(TS).alias("first_ts"), F.max(TS).alias("last_ts"), F.min("_gap").alias("min_gap_us"))
+        .withColumnsRenamed({"_day": "day", "_hour": "hour"})
+    )
+
+
+def shortest_gaps_of_hours(hours: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per ``keys``: the smallest gap that ends in one of their hours, from ``hour_summaries`` of whole users."""
+    previous = F.lag("last_ts").over(Window.partitionBy("user_id").orderBy("day", "hour"))
+    linked = hours.withColumn("_cross", micros_between(previous, F.col("first_ts")))
+    return linked.groupBy(*keys).agg(F.least(F.min("min_gap_us"), F.min("_cross")).alias("shortest_gap_us"))
+
+
 def shortest_gaps(tx: DataFrame, monthly: bool = False) -> DataFrame:
     """Per user with dated rows: the smallest gap in microseconds (NULL with fewer than two).
 
     With ``monthly``, per user and ``month``: the smallest gap that ends in that month.
     """
-    rows = _bucketed(tx)
-    in_bucket = rows.withColumn(
-        "_gap", micros_between(F.lag(TS).over(Window.partitionBy(*_BUCKET).orderBy(TS)), F.col(TS))
-    )
-    per_bucket = in_bucket.groupBy(*_BUCKET).agg(
-        F.min("_gap").alias("_min_in"), F.min(TS).alias("_first"), F.max(TS).alias("_last")
-    )
-    linked = _linked(per_bucket).withColumn("_cross", micros_between(F.col("_prev_last"), F.col("_first")))
-    keys = ["user_id", F.trunc("_day", "month").alias("month")] if monthly else ["user_id"]
-    return linked.groupBy(*keys).agg(F.least(F.min("_min_in"), F.min("_cross")).alias("shortest_gap_us"))
+    keys = ["user_id", F.trunc("day", "month").alias("month")] if monthly else ["user_id"]
+    return shortest_gaps_of_hours(hour_summaries(tx), *keys)
 
 
 def velocity(tx: DataFrame) -> DataFrame:
