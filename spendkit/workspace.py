@@ -3,16 +3,33 @@
 Jobs write under the folder the cluster names in ``spark.checkpoint.dir``: it
 is shared by all executors and survives the loss of any of them.  Only when a
 session has no such folder (a local run, a test) is one created here.
+
+A job that runs for months must not fill that folder.  Intermediates go when
+the micro-batch that wrote them ends (``passing_intermediates``).  Versions of
+tables that a later batch replaced are kept for readers that have begun, and go
+after a day (``delete_replaced``).  Only folders that this process wrote are
+ever removed.
 """
 
 from __future__ import annotations
 
 import re
 import tempfile
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: How long a replaced version stays for readers that have begun: a day.
+REPLACED_KEPT_SECONDS = 86_400.0
+
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+_versions: set[str] = set()
+_replaced: dict[str, float] = {}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, setting a local one only if none is named."""
@@ -38,11 +55,51 @@ def materialize(df: DataFrame) -> DataFrame:
     evaluates its plan twice.
     """
     spark = df.sparkSession
-    path = f"{new_run_dir(spark, 'intermediate')}/data"
+    folder = new_run_dir(spark, "intermediate")
+    path = f"{folder}/data"
+    if (passing := _intermediates.get()) is not None:
+        passing.append(folder)
     df.write.mode("error").option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``materialize`` writes inside the block when the block ends.
+
+    For a micro-batch, whose results are all in tables by then.  Jobs in other
+    threads keep theirs.
+    """
+    written: list[str] = []
+    outer = _intermediates.set(written)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for folder in written:
+            delete_own_path(spark, folder)
+
+
+def note_version(path: str) -> None:
+    """Remember a version folder that this process has just written."""
+    _versions.add(path)
+
+
+def note_replaced(path: str) -> None:
+    """Start the period after which a version goes; does nothing for one that another process wrote."""
+    if path in _versions:
+        _versions.remove(path)
+        _replaced[path] = time.monotonic()
+
+
+def delete_replaced(spark: SparkSession, kept_seconds: float = REPLACED_KEPT_SECONDS) -> None:
+    """Remove versions that this process wrote and replaced more than ``kept_seconds`` ago."""
+    limit = time.monotonic() - kept_seconds
+    for path in [path for path, since in list(_replaced.items()) if since <= limit]:
+        if _replaced.pop(path, None) is not None:
+            delete_own_path(spark, path)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/spendkit/{name}-{uuid.uuid4().hex[:12]}"
