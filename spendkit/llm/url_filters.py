@@ -86,24 +86,43 @@ def _views(tokens: str) -> Column:
     return F.concat(F.array(others), F.transform(F.filter(tokens, lambda x: x.startswith("host=")), view))
 
 
+def _with_open_tokens(labelled: DataFrame, counts: DataFrame) -> DataFrame:
+    """``labelled`` with those of its tokens that can be part of a rule of several tokens.
+
+    A token on too few pages of low quality cannot, and one whose pages are all of
+    low quality is as good a rule alone.
+    """
+    open_tokens = counts.where(F.col("n_low") < F.col("n")).select("token")
+    posted = labelled.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
+    kept = posted.join(open_tokens, "token").groupBy("tokens").agg(F.collect_list("token").alias("kept"))
+    return labelled.join(kept, "tokens").select("low", F.col("kept").alias("tokens"))
+
+
 def mined_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """(tokens, confidence) of token combinations that mostly lead to low quality.
 
-    ``labelled`` has ``tokens`` and ``low`` (boolean).  A combination needs
+    ``labelled`` has ``tokens`` (distinct) and ``low`` (boolean).  A combination needs
     ``min_pages`` pages of low quality, however many pages there are, so that a
     few chance pages make no rule.  It is left out if a part of it is a rule of
     at least the same confidence.
+
+    Rules of one token are counted directly.  FP-growth, which holds its frequent
+    items on the driver, gets only the tokens that longer rules can contain.
     """
-    views = labelled.select("low", F.explode(_views("tokens")).alias("view"))
-    items = views.select(F.when(F.col("low"), F.concat("view", F.array(F.lit(LOW_QUALITY)))).otherwise(F.col("view")).alias("items"))
+    counts = labelled.select("low", F.explode("tokens").alias("token")).groupBy("token").agg(F.count_if("low").alias("n_low"), F.count("*").alias("n"))
+    counts = materialize(counts.where(F.col("n_low") >= min_pages))
+    confidence = F.col("n_low") / F.col("n")
+    single = counts.where(confidence >= min_confidence).select(F.array("token").alias("tokens"), confidence.alias("confidence"))
+
+    views = _with_open_tokens(labelled, counts).select("low", F.explode(_views("tokens")).alias("view"))
+    items = materialize(views.select(F.when(F.col("low"), F.concat("view", F.array(F.lit(LOW_QUALITY)))).otherwise(F.col("view")).alias("items")))
     min_support = min(1.0, (min_pages - 0.5) / max(1, items.count()))  # rounded up to whole pages by FPGrowth
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
     beside = lambda x: x.startswith(BESIDE_HOST)
     whole = F.exists("antecedent", lambda x: x.startswith("host=")) | ~F.exists("antecedent", beside)
     tokens = F.transform("antecedent", lambda x: F.when(beside(x), F.substring(x, F.lit(len(BESIDE_HOST) + 1), F.length(x))).otherwise(x))
-    rules = materialize(
-        model.associationRules.where((F.col("consequent") == F.array(F.lit(LOW_QUALITY))) & whole).select(F.array_sort(tokens).alias("tokens"), "confidence")
-    )
+    several = model.associationRules.where((F.col("consequent") == F.array(F.lit(LOW_QUALITY))) & whole & (F.size("antecedent") > 1))
+    rules = materialize(single.union(several.select(F.array_sort(tokens).alias("tokens"), "confidence")))
     long = rules.select(F.explode("tokens").alias("token"), "tokens", "confidence")
     frequency = long.groupBy("token").agg(F.count("*").alias("n"))
     short = (
@@ -145,8 +164,9 @@ def url_verdicts(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str
     )
     parsed = materialize(parsed)
     marked = labels.where("quality is not null").groupBy("doc_id").agg((F.min("quality") == 0).alias("low"))
-    learned = parsed.join(marked, F.col("page_id") == F.col("doc_id")).where(F.size("tokens") > 0)
-    blocked = blocked_token_sets(parsed.where("given is null"), mined_rules(learned.select("tokens", "low")))
+    # Labels grow with the pages, so this side is never broadcast.
+    learned = materialize(parsed.join(marked.hint("merge"), F.col("page_id") == F.col("doc_id")).where(F.size("tokens") > 0).select("tokens", "low"))
+    blocked = blocked_token_sets(parsed.where("given is null"), mined_rules(learned))
     judged = parsed.join(blocked.withColumn("mined", F.lit("block")), "tokens", "left")
     return judged.select("page_id", "host", "path", F.col("given.rule").alias("rule"), F.coalesce("given.verdict", "mined", F.lit("allow")).alias("verdict"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 import time
@@ -275,6 +276,31 @@ def test_mined_rules_in_a_large_corpus(spark):
     assert got == {("host=a.pills.org",), ("host=pills.org",), ("host=org",), ("word=a",), ("word=pills",), ("word=org",)}
 
 
+def test_mined_rules_equal_counts_of_all_combinations(spark):
+    rng = random.Random(8)
+    urls = [f"http://{rng.choice('ab')}.{rng.choice(['pills', 'news'])}.{rng.choice(['org', 'com'])}/{rng.choice(['en', 'de'])}/{rng.choice(['x', 'y', '7'])}" for _ in range(600)]
+    low = ["pills" in u and ("/de/" in u or u.startswith("http://a")) and rng.random() < 0.9 or rng.random() < 0.2 for u in urls]
+    pages = spark.createDataFrame(list(zip(urls, low)), "url string, low boolean")
+    labelled = pages.select(url_filters.url_tokens(F.col("url"), *url_filters.url_parts(F.col("url"))).alias("tokens"), "low")
+
+    def told_by_host(tokens: tuple) -> bool:
+        """Whether one of the tokens says nothing beside a host among them."""
+        hosts = [t[5:] for t in tokens if t.startswith("host=")]
+        return len(hosts) > 1 or any(f"word={w}" in tokens for h in hosts for w in h.split("."))
+
+    counts: dict[tuple, list[int]] = {}
+    for row in labelled.collect():
+        for size in range(1, len(row.tokens) + 1):
+            for part in itertools.combinations(sorted(row.tokens), size):
+                n = counts.setdefault(part, [0, 0])
+                n[0] += row.low
+                n[1] += 1
+    rules = {t: a / n for t, (a, n) in counts.items() if a >= 25 and a / n >= 0.6 and not told_by_host(t)}
+    best = {t: c for t, c in rules.items() if not any(set(p) < set(t) and rules[p] >= c for p in rules)}
+    got = {tuple(r.tokens): r.confidence for r in url_filters.mined_rules(labelled).collect()}
+    assert any(len(t) > 1 for t in best) and got == pytest.approx(best)
+
+
 def test_chat_perspectives(spark):
     # A made-up dialogue for the test.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 70, None, "late"), (2, 0, "system", "alone")]
