@@ -88,14 +88,27 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") >= 1) & ~is_blank(F.col("line")))
 
 
-def read_csv_by_header(files: DataFrame, lines: DataFrame, keep_order: bool = False) -> DataFrame:
+def file_heads(lines: DataFrame) -> DataFrame:
+    """One row per file: file_path, line_no (0), line (the header) and data_lines, the number of its data lines.
+
+    Written once, heads take the place of ``lines`` wherever only headers are needed.
+    """
+    header = F.array_min(F.collect_set(F.when(F.col("line_no") == 0, F.col("line"))))
+    data_lines = F.count_if((F.col("line_no") >= 1) & ~is_blank(F.col("line")))
+    heads = lines.groupBy("file_path").agg(header.alias("line"), data_lines.alias("data_lines"))
+    return heads.select("file_path", F.lit(0).alias("line_no"), "line", "data_lines")
+
+
+def read_csv_by_header(
+    files: DataFrame, lines: DataFrame, keep_order: bool = False, heads: DataFrame | None = None
+) -> DataFrame:
     """Data lines of readable files as the five text fields, bound by header name.
 
     A file is readable when it is accepted and its header names all five
     columns; extra columns are ignored here.  Fields keep their text
     unchanged; a position beyond the end of the line gives NULL.
     """
-    h = _headers(files, lines).where(F.size("missing") == 0)
+    h = _headers(files, lines if heads is None else heads).where(F.size("missing") == 0)
     positions = [F.array_position(F.col("_hdr"), c).alias(f"_p_{c}") for c in REQUIRED_COLUMNS]
     h = h.select("file_path", "modified_at", "_width", F.size("extra").alias("_n_extra"), *positions)
     data = _data_lines(lines).select("file_path", "line_no", csv_fields(F.col("line")).alias("_f"))
@@ -169,13 +182,13 @@ def canonical_transaction_ids(files: DataFrame, lines: DataFrame) -> DataFrame:
     return raw.distinct().select("raw", parse_uuid(F.col("raw")).alias("canonical"))
 
 
-def parse_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+def parse_lines(files: DataFrame, lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Every read line with its arrival order, typed values, failed-value count and too-long flag.
 
     The load's later steps (file status, loadable rows, reports) all start
     from this frame, so a job can compute it once and reuse it.
     """
-    typed = coerce_fields(read_csv_by_header(files, lines, keep_order=True))
+    typed = coerce_fields(read_csv_by_header(files, lines, keep_order=True, heads=heads))
     return typed.select(
         *_ORDER,
         *PAYMENTS_COLUMNS,
@@ -306,10 +319,12 @@ def ingest_file_report(
     stored: DataFrame | None = None,
     inserted: DataFrame | None = None,
     status: DataFrame | None = None,
+    heads: DataFrame | None = None,
 ) -> DataFrame:
     """Per landed file: status, non-blank data lines read, and rows the load stored from it.
 
     ``stored`` is only needed where ``inserted``, the rows that the load stored, is not given.
+    With ``heads``, ``status`` and ``inserted`` the lines themselves are not read.
     """
     if status is None:
         parsed = parse_lines(files, lines)
@@ -318,7 +333,10 @@ def ingest_file_report(
             inserted = stored_rows(files, lines, stored, parsed, status)
     elif inserted is None:
         inserted = stored_rows(files, lines, stored, status=status)
-    read = _data_lines(lines).groupBy("file_path").agg(F.count(F.lit(1)).alias("_read"))
+    if heads is None:
+        read = _data_lines(lines).groupBy("file_path").agg(F.count(F.lit(1)).alias("_read"))
+    else:
+        read = heads.select("file_path", F.col("data_lines").alias("_read"))
     ins = inserted.groupBy("file_path").agg(F.count(F.lit(1)).alias("_ins"))
     j = status.join(read, "file_path", "left").join(ins, "file_path", "left")
     return j.select(

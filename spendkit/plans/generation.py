@@ -92,7 +92,8 @@ def load_bulk_csv(spark: SparkSession, runs: DataFrame, base: DataFrame, run_dir
     arrived = runs.select(F.col("run_id").alias("_run"), F.col("as_of").alias("modified_at"))
     files = landed_files(spark, landing, "*.csv").drop("modified_at").join(arrived, _run_of_file() == F.col("_run")).drop("_run")
     stored = payments_with_store(base, spark, table_path)
-    rows = ingest_files(spark, files, landed_lines(spark, landing, "*.csv"), stored, table_path, run_dir)
+    lines, heads = landed_lines(spark, landing, "*.csv")
+    rows = ingest_files(spark, files, lines, stored, table_path, run_dir, heads=heads)
     delete_own_path(spark, landing)
     return rows.select(_run_of_file().alias("run_id"), *PAYMENTS_COLUMNS)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spendkit.operators import uploads
 from spendkit.operators.summary import user_summary
 from spendkit.schema import PAYMENTS_COLUMNS
+from spendkit.sources.id_index import index_ids, possibly_stored_ids
 from spendkit.sources.landing import landed_files, landed_lines
 from spendkit.sources.store import append_batch, payments_with_store, read_store
 from spendkit.sources.tables import read_payments, read_table
@@ -94,42 +95,55 @@ def ingest_files(
     spark: SparkSession,
     files: DataFrame,
     lines: DataFrame,
-    stored: DataFrame,
+    stored: DataFrame | None,
     table_path: str,
     run_dir: str,
     batch_key: str | None = None,
+    heads: DataFrame | None = None,
 ) -> DataFrame:
     """Load landed files into the payments table at ``table_path``; returns the stored rows.
 
     ``stored`` is every row already in payments (the base table and earlier
-    batches).  Lines are parsed once and written; file statuses, the
+    batches), whose ids are all read.  With None, ids are looked up in the
+    table's id index (``sources.id_index``), of which a small load reads a small
+    part; rows from before the table had batches count once they are indexed.
+
+    Lines are parsed once and written; file statuses, the
     stored rows and the per-file report all reuse them.  The stored rows and
     the report are written under ``run_dir`` before the append, so re-reading
     them never re-runs the duplicate check against the grown table.
     """
-    parsed = materialize(uploads.parse_lines(files, lines))
-    status = uploads.validate_upload_files(files, lines, parsed)
-    rows = uploads.stored_rows(files, lines, stored, parsed, status)
+    if heads is None:
+        heads = materialize(uploads.file_heads(lines))
+    parsed = materialize(uploads.parse_lines(files, lines, heads))
+    status = uploads.validate_upload_files(files, heads, parsed)
+    rows = uploads.first_wins(uploads.loadable_rows(files, lines, parsed, status))
+    if stored is None:
+        rows = materialize(rows)
+    known = possibly_stored_ids(spark, rows, table_path) if stored is None else stored
+    rows = uploads.only_new(rows, known).select(*PAYMENTS_COLUMNS, "file_path", "line_no")
     rows.write.mode("error").parquet(f"{run_dir}/stored_rows")
     batch = spark.read.parquet(f"{run_dir}/stored_rows")
-    report = uploads.ingest_file_report(files, lines, stored, inserted=batch, status=status)
+    report = uploads.ingest_file_report(files, lines, inserted=batch, status=status, heads=heads)
     report.write.mode("error").parquet(f"{run_dir}/file_report")
-    append_batch(spark, batch.select(*PAYMENTS_COLUMNS), table_path, key=batch_key)
+    key = append_batch(spark, batch.select(*PAYMENTS_COLUMNS), table_path, key=batch_key)
+    if stored is None and key:
+        index_ids(spark, batch, table_path, key)
     return batch
 
 
 def ingest_folder(
-    spark: SparkSession, landing: str, stored: DataFrame, table_path: str, run_dir: str, glob: str = "*"
+    spark: SparkSession, landing: str, stored: DataFrame | None, table_path: str, run_dir: str, glob: str = "*"
 ) -> DataFrame:
-    """Load the files of a landing folder by the same rules; returns the stored rows.
+    """Load the files of a landing folder by the rules of ``ingest_files``; returns the stored rows.
 
     Loaded and rejected files are both left in place; the per-file report
     under ``run_dir/file_report`` says which files were loaded, for whoever
     tidies the landing folder.
     """
     files = landed_files(spark, landing, glob)
-    lines = landed_lines(spark, landing, glob)
-    return ingest_files(spark, files, lines, stored, table_path, run_dir)
+    lines, heads = landed_lines(spark, landing, glob)
+    return ingest_files(spark, files, lines, stored, table_path, run_dir, heads=heads)
 
 
 def ingest_csv_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:

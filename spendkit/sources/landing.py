@@ -9,6 +9,9 @@ Line numbers are exact without any per-file window: each input split is
 counted, split counts are summed per file in order of their byte offset (one
 row per split), and a line's number is its split's offset plus its position
 inside the split.  A very large file therefore stays spread over many tasks.
+
+The pass that counts also notes each file's header and number of data lines, so
+a load reads the text twice in all: once to count, once to parse.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendkit.functions.parsing import is_blank
 from spendkit.workspace import materialize
 
 
@@ -39,20 +43,30 @@ def landed_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame
     ))
 
 
-def landed_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """Every line of the files under ``folder`` with its exact 0-based line number."""
+def landed_lines(spark: SparkSession, folder: str, glob: str = "*") -> tuple[DataFrame, DataFrame]:
+    """Every line of the files under ``folder`` with its exact 0-based line number, and the files' heads."""
     return numbered_lines(spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(folder))
 
 
-def numbered_lines(text: DataFrame) -> DataFrame:
-    """file_path, line_no (from 0) and line of text files as Spark's text source reads them."""
+def numbered_lines(text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines and heads of text files as Spark's text source reads them.
+
+    Lines are file_path, line_no (from 0) and line; heads are as those of ``operators.uploads.file_heads``.
+    """
     raw = text.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    splits = raw.groupBy("file_path", "_block").agg(F.min("_pos").alias("_first_pos"), F.count(F.lit(1)).alias("_n"))
+    splits = raw.groupBy("file_path", "_block").agg(
+        F.min("_pos").alias("_first_pos"),
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(~is_blank(F.col("line"))).alias("_filled"),
+        F.min_by(F.when(F.col("_block") == 0, F.col("line")), "_pos").alias("_header"),
+    )
+    # One row per input split, written so that Spark knows its size when it plans the join.
+    splits = materialize(splits)
     offsets = splits.withColumn(
         "_offset",
         F.coalesce(
@@ -62,11 +76,17 @@ def numbered_lines(text: DataFrame) -> DataFrame:
             F.lit(0),
         ),
     ).select("file_path", "_block", "_first_pos", "_offset")
-    # One row per input split, written so that Spark knows its size when it plans the join.
-    offsets = materialize(offsets)
     numbered = raw.join(offsets, ["file_path", "_block"])
-    return numbered.select(
+    lines = numbered.select(
         "file_path",
         (F.col("_offset") + F.col("_pos") - F.col("_first_pos")).cast("int").alias("line_no"),
         "line",
     )
+    per_file = splits.groupBy("file_path").agg(F.max("_header").alias("line"), F.sum("_filled").alias("_filled"))
+    heads = per_file.select(
+        "file_path",
+        F.lit(0).alias("line_no"),
+        "line",
+        (F.col("_filled") - F.when(is_blank(F.col("line")), 0).otherwise(1)).alias("data_lines"),
+    )
+    return lines, heads

@@ -66,12 +66,14 @@ def load_landed(spark: SparkSession, arrived: DataFrame, table_path: str, out_di
     paths = [_literal(r["path"]) for r in files.select("path").collect()]
     if not paths:
         return
-    lines = materialize(numbered_lines(spark.read.text(paths)))
+    lines, heads = numbered_lines(spark.read.text(paths))
+    lines = materialize(lines)
     garbled = materialize(lines.where(~F.is_valid_utf8("line")).select("file_path").distinct())
     order = F.struct("modified_at", "file_id").alias("modified_at")
     readable = files.join(garbled, "file_path", "left_anti").select("file_path", "original_name", order)
     rejected = garbled.select("file_path", F.lit(STATUS_NOT_UTF8).alias("status"), *[F.lit(0).cast("long").alias(c) for c in ("rows_read", "rows_inserted")])
-    load_arrivals(spark, readable, lines.join(garbled, "file_path", "left_anti"), table_path, out_dir, key, rejected)
+    lines, heads = (part.join(garbled, "file_path", "left_anti") for part in (lines, heads))
+    load_arrivals(spark, readable, lines, table_path, out_dir, key, rejected, heads)
 
 
 def start_landing_stream(
