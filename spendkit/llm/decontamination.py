@@ -79,7 +79,7 @@ def shingle_places(docs: DataFrame, shingles: DataFrame) -> DataFrame:
     ``text_key`` tells apart the texts of rows that share an id.
     """
     widths = sorted(r.width for r in shingles.select("width").distinct().collect())  # at most SHINGLE_WORDS values
-    wanted = shingles.select("shingle").distinct()
+    wanted = materialize(shingles.select("shingle").distinct())  # bounded by the items; Spark broadcasts it by its written size
     words = docs.select("doc_id", F.xxhash64("text").alias("text_key"), plain_words(F.col("text")).alias("words"))
     found = [
         words.select("doc_id", "text_key", F.size("words").alias("n_words"), F.posexplode(_shingles(F.col("words"), w)).alias("at", "shingle"))
@@ -103,6 +103,9 @@ def window_occurrences(places: DataFrame, shingles: DataFrame) -> DataFrame:
         .select("window", "present", F.col("r.shingle").alias("shingle"), F.col("r.place").alias("place"), F.col("r.length").alias("length"))
         .where(F.col("present") == F.col("length") - F.least("length", F.lit(SHINGLE_WORDS)) + 1)
     )
+    # At most one row per window.  Written first, its size is known: Spark broadcasts it while it is
+    # small, and otherwise can split the join where one shingle holds many of the places.
+    rarest = materialize(rarest)
     key = ["doc_id", "text_key"]
     begins = (
         places.join(rarest, "shingle")
