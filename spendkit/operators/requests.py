@@ -59,19 +59,32 @@ def _range_blocks(requests: DataFrame) -> DataFrame:
     return cand.where(keep).select("request_id", "user_id", F.col("_k").alias("level"), F.col("_j").alias("block"))
 
 
-def _day_blocks(tx: DataFrame, users: DataFrame) -> DataFrame:
-    """Per (user, level, block) of the given users: max, min, exact sum and count of non-NULL amounts.
+def _asked_days(requests: DataFrame) -> DataFrame:
+    """Per user with a request: first and last day of all its ranges, and the level of the largest block one can hold."""
+    start, end = _day_number(F.col("start_date")), _day_number(F.col("end_date"))
+    ranges = requests.where(F.col("user_id").isNotNull() & (start <= end)).select("user_id", start.alias("_s"), end.alias("_e"))
+    longest = F.max(F.col("_e") - F.col("_s") + 1)
+    # A number of n binary digits holds blocks of up to 2^(n-1) days.
+    top = F.least(F.length(F.bin(longest)) - 1, F.lit(TOP_LEVEL))
+    return ranges.groupBy("user_id").agg(F.min("_s").alias("_from"), F.max("_e").alias("_to"), top.alias("_top"))
+
+
+def _day_blocks(tx: DataFrame, asked: DataFrame) -> DataFrame:
+    """Per (user, level, block) that ``asked`` can need: max, min, exact sum and count of non-NULL amounts.
 
     Rows are reduced to one per user and day (partially, before any shuffle)
     before they are matched with the users, so no raw row is shuffled by user.
+    Days outside a user's ranges and blocks longer than all of them are left
+    out, as no range can hold them.
     """
     daily = (
         tx.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull() & F.col(AMT).isNotNull())
         .groupBy("user_id", _day_number(F.to_date("timestamp")).alias("_d"))
         .agg(F.max(AMT).alias("_max"), F.min(AMT).alias("_min"), F.sum(AMT).alias("_sum"), F.count(AMT).alias("_n"))
-        .join(users, "user_id", "left_semi")
+        .join(asked, "user_id")
+        .where(F.col("_d").between(F.col("_from"), F.col("_to")))
     )
-    lv = daily.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(TOP_LEVEL))))
+    lv = daily.withColumn("level", F.explode(F.sequence(F.lit(0), F.col("_top"))))
     return lv.groupBy("user_id", "level", _floor_div_pow2(F.col("_d"), F.col("level")).alias("block")).agg(
         F.max("_max").alias("_max"), F.min("_min").alias("_min"), F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n")
     )
@@ -80,8 +93,7 @@ def _day_blocks(tx: DataFrame, users: DataFrame) -> DataFrame:
 def summary_requests(requests: DataFrame, tx: DataFrame) -> DataFrame:
     """Every distinct summary request with status 400 (start after end), 404 (no data) or 200 and its values."""
     reqs = distinct_requests(requests, ["summary"]).select("request_id", "user_id", "start_date", "end_date")
-    asked = reqs.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    blocks = _day_blocks(tx, asked)
+    blocks = _day_blocks(tx, _asked_days(reqs))
     answers = (
         _range_blocks(reqs.where(F.col("user_id").isNotNull()))
         .join(blocks, ["user_id", "level", "block"])

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from helpers import payments
 
-from spendkit.operators.requests import summary_requests
+from spendkit.operators.requests import _asked_days, _day_blocks, summary_requests
 
 
 def test_random_ranges_match_direct_filter(spark):
@@ -51,3 +51,16 @@ def test_random_ranges_match_direct_filter(spark):
             status, mx, mn, mean = got[rid]
             assert (status, mx, mn) == (200, float(max(amts)), float(min(amts)))
             assert abs(mean - float(sum(amts)) / len(amts)) < 1e-9
+
+
+def test_blocks_are_built_for_requested_days_only(spark):
+    day = dt.datetime(2025, 1, 1)
+    tx = payments(spark, [(user, 1, (day + dt.timedelta(days=i)).isoformat(sep=" "), "1.00") for user in (1, 2) for i in range(200)])
+    requests = spark.createDataFrame(
+        [(1, dt.date(2025, 3, 1), dt.date(2025, 3, 4)), (2, dt.date(2025, 3, 2), dt.date(2025, 3, 1))],
+        "user_id int, start_date date, end_date date",
+    )
+    blocks = _day_blocks(tx, _asked_days(requests)).collect()
+    assert {b.user_id for b in blocks} == {1}
+    assert max(b.level for b in blocks) == 2
+    assert len(blocks) <= 4 + 3 + 2
