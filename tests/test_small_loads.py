@@ -74,3 +74,12 @@ def test_small_load_looks_ids_up(spark, tmp_path):
     assert {r.transaction_id for r in read_store(spark, table).collect()} == {tx_id(401), tx_id(402)}
     one = spark.createDataFrame([(tx_id(5),)], "transaction_id string")
     assert 1 <= possibly_stored_ids(spark, one, table).count() < 50
+
+
+def test_only_ids_that_can_be_the_same_are_looked_up(spark, tmp_path):
+    table = str(tmp_path / "table")
+    base = payments(spark, [(1, 1, "2025-01-01 00:00:00", "1.00")] * 400)  # ids 1 to 400, all in one bucket
+    index_ids(spark, base, table, BASE)
+    incoming = spark.createDataFrame([(tx_id(5),), (tx_id(5),), (tx_id(400),), (tx_id(401),)], "transaction_id string")
+    found = possibly_stored_ids(spark, incoming, table)
+    assert sorted(r.transaction_id for r in found.collect()) == [tx_id(5), tx_id(400)]
