@@ -6,9 +6,14 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
+from helpers import payments, rows_of
+from pyspark.sql import functions as F
 
+from spendkit.operators.trend import spend_trend
 from spendkit.plans import analytics
+from spendkit.sources.keyed_table import read_keyed
 from spendkit.sources.tables import read_payments
+from spendkit.streaming.upserts import TREND_SCHEMA, start_trend_tables
 
 
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
@@ -32,3 +37,17 @@ def test_trend_and_chart(spark, request, folder):
         assert chart.dates == sorted(d for u, d in want if u == chart.user_id)
         assert str(chart.user_id) in chart.title
         assert list(map(float, chart.daily_totals)) == pytest.approx([want[chart.user_id, d][0] for d in chart.dates])
+
+
+def test_stored_trend_starts_from_one_pass_over_the_payments(spark, tmp_path):
+    rows = payments(spark, [(i % 3, 1, f"2025-01-{1 + i:02d} 10:00:00", "2.50") for i in range(20)])
+    passes = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(user: int) -> int:
+        passes.add(1)
+        return user
+
+    start_trend_tables(spark, f"{tmp_path}/daily", f"{tmp_path}/trend", rows.withColumn("user_id", counted("user_id")))
+    assert passes.value <= 2 * 20  # the filter on users may ask for the column once more
+    assert rows_of(read_keyed(spark, f"{tmp_path}/trend", TREND_SCHEMA)) == rows_of(spend_trend(rows))
