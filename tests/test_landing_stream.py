@@ -27,10 +27,13 @@ def land(folder, name: str, content: str | bytes, seconds: int) -> None:
     os.utime(path, (seconds, seconds))
 
 
-def run(spark, tmp_path, base) -> None:
+def run(spark, tmp_path, base) -> str:
+    """Load what is there; returns the name of the job group."""
     stream = landing_stream(spark, f"file://{tmp_path}/landing")
     args = [f"file://{tmp_path}/{name}" for name in ("payments", "out", "checkpoint")]
-    start_landing_stream(spark, stream, base, *args).awaitTermination()
+    query = start_landing_stream(spark, stream, base, *args)
+    query.awaitTermination()
+    return str(query.runId)
 
 
 def outcomes(spark, tmp_path) -> dict:
@@ -72,6 +75,29 @@ def test_files_load_once_in_order_of_arrival(spark, tmp_path):
     assert len(os.listdir(folder)) == 9
 
 
+def test_names_with_brackets_cost_no_more_than_others(spark, tmp_path):
+    folder = tmp_path / "landing"
+    for i in range(60):
+        land(folder, f"{i}_[draft] {{1}}.csv", text([i + 1, i + 2]), 1_000 - i)  # later numbers are older
+    group = run(spark, tmp_path, payments(spark, [(1, 2, "2025-01-01", "1.00")]))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 60 * 10  # listing every name against all others takes 3,600
+    stored = loaded_rows(spark, f"file://{tmp_path}/out").select("transaction_id", F.regexp_extract("file_path", r"/(\d+)_[^/]*$", 1).alias("n"))
+    assert {(r.transaction_id, int(r.n)) for r in stored.collect()} == {(tx_id(i + 2), i if i == 59 else i + 1) for i in range(60)}
+
+
+def test_a_few_files_at_a_time_load_in_order_of_arrival(spark, tmp_path):
+    folder = tmp_path / "landing"
+    for i in (3, 1, 5, 2, 4):
+        land(folder, f"{i}_a.csv", text([9, 10 + i], f"{i}.00"), 1_000)  # same second, so numbers decide
+    args = [f"file://{tmp_path}/{name}" for name in ("payments", "out", "checkpoint")]
+    stream = landing_stream(spark, f"file://{folder}", files_per_load=2)
+    start_landing_stream(spark, stream, payments(spark, [(1, 2, "2025-01-01", "1.00")]), *args).awaitTermination()
+    assert outcomes(spark, tmp_path) == {f"{i}_a.csv": ("ok", 2, 2 if i == 1 else 1) for i in range(1, 6)}
+    assert len([d for d in os.listdir(tmp_path / "out" / "file_log") if d.startswith("batch=")]) == 3
+
+
 def test_a_small_load_reads_few_of_the_stored_ids(spark, tmp_path):
     table = f"{tmp_path}/payments"
     base = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("transaction_id"))
